@@ -17,6 +17,7 @@ from demandlens.operators import categories as cat
 from demandlens.operators import metrics as mt
 from demandlens.operators.requests import CLOSURE_KEYS, CLOSURE_OUTCOMES_SQL
 from demandlens.plans.context import analysis_data
+from demandlens.sources.materialize import materialize
 
 SERVICE_MIN_N = 600
 AGENCY_MIN_N = 1500
@@ -29,8 +30,12 @@ def filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled and collapsed closure groups, written once per data folder."""
+    data = analysis_data(spark, data_dir)
     rows = filled(spark, data_dir)
-    return cat.collapse_categories(rows, cat.training_rows(rows)).select(*cat.EXTRACT_COLUMNS)
+    out = cat.collapse_categories(rows, cat.training_rows(rows)).select(*cat.EXTRACT_COLUMNS)
+    path = data.path("closure_collapsed", cat.TOP_SERVICES, cat.TOP_AGENCIES, cat.TRAIN_LAST_YEAR)
+    return materialize(spark, out, path)
 
 
 def weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanded rows carrying the stand-in score (training slow share of their service)."""
     groups = collapsed(spark, data_dir)
     scored = cat.service_slow_share_score(groups, cat.training_rows(groups))
-    return cat.chronological_split(cat.expand_grouped(scored))
+    rows = cat.chronological_split(cat.expand_grouped(scored))
+    return materialize(spark, rows, analysis_data(spark, data_dir).path("closure_stand_in_scores"))
 
 
 # queries -----------------------------------------------------------------------
@@ -75,6 +81,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.split_summary(cat.chronological_split(collapsed(spark, data_dir)))
 
 
+def slow_rates(spark: SparkSession, data_dir: str, column: str, min_n: int) -> DataFrame:
+    """Slow-closure rate per collapsed category of ``column`` in the test year, ``n >= min_n``."""
+    return cat.slow_rate_table(collapsed(spark, data_dir), column, min_n)
+
+
 def slow_rate_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.slow_rate_table(collapsed(spark, data_dir), "service_name", SERVICE_MIN_N)
 
