@@ -10,14 +10,24 @@ checked exactly.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators import categories as cat
 from demandlens.operators import metrics as mt
+from demandlens.operators import models as md
 from demandlens.operators.requests import CLOSURE_KEYS, CLOSURE_OUTCOMES_SQL
 from demandlens.plans.context import analysis_data
-from demandlens.sources.materialize import materialize
+from demandlens.sources.materialize import materialize, overwrite_table
 
 SERVICE_MIN_N = 600
 AGENCY_MIN_N = 1500
@@ -301,3 +311,148 @@ m AS (
 SELECT threshold, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
 FROM m ORDER BY f1 DESC, threshold LIMIT 1
 """
+
+
+# models --------------------------------------------------------------------------
+SEED = 20260831
+CLOSURE_C = 0.5
+TREE_DEPTHS = (6, 10, 14)
+MIN_LEAF_WEIGHT_FRACTION = 0.0004
+NUMERIC = ("month", "day_of_week")
+
+
+@dataclass
+class ClosureModels:
+    design: PipelineModel
+    feature_names: list[str]
+    logistic: LogisticRegressionModel
+    tree: md.SearchResult
+    metrics: DataFrame
+    thresholds: dict[str, float]
+    train: DataFrame
+
+
+def _design_pipeline(train: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """One-hot categories (training levels, unseen all zero), scaled month and weekday, a constant.
+
+    The indexer sends an unseen level to one extra index after the training
+    levels; dropping the encoder's last slot drops exactly that index, so an
+    unseen level encodes as all zeros.
+    """
+    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep",
+                              stringOrderType="alphabetAsc") for c in cat.CATEGORY_COLUMNS]
+    encoder = OneHotEncoder(inputCols=[f"_{c}_idx" for c in cat.CATEGORY_COLUMNS],
+                            outputCols=[f"_{c}_vec" for c in cat.CATEGORY_COLUMNS],
+                            handleInvalid="error", dropLast=True)
+    assembler = VectorAssembler(
+        inputCols=[f"_{c}_vec" for c in cat.CATEGORY_COLUMNS] + [f"_z_{c}" for c in NUMERIC] + ["_one"],
+        outputCol="features")
+    model = Pipeline(stages=[*indexers, encoder, assembler]).fit(train)
+    names = []
+    for c, indexer in zip(cat.CATEGORY_COLUMNS, model.stages[:len(cat.CATEGORY_COLUMNS)]):
+        names += [f"cat__{c}_{level}" for level in indexer.labels]
+    names += [f"num__{c}" for c in NUMERIC]
+    return model, names
+
+
+def _with_numeric(df: DataFrame, scaler: md.Standardizer) -> DataFrame:
+    z = scaler.columns()
+    return df.withColumns({f"_z_{c}": z[c] for c in NUMERIC}).withColumn("_one", F.lit(1.0))
+
+
+def _request_ap(df: DataFrame) -> float:
+    return mt.average_precision(md.positive_probability(df), "target_slow", "score", "weight").first()[0]
+
+
+def closure_models(spark: SparkSession, data_dir: str) -> ClosureModels:
+    data = analysis_data(spark, data_dir)
+    if "closure_models" in data.memo:
+        return data.memo["closure_models"]
+    rows = weighted_rows(spark, data_dir)
+    train_raw = rows.filter(F.col("split") == "train")
+    scaler = md.fit_standardizer(train_raw, NUMERIC)
+    prepared = _with_numeric(rows, scaler)
+    design, names = _design_pipeline(prepared.filter(F.col("split") == "train"))
+    encoded = design.transform(prepared).select(
+        "split", "target_slow", "weight", "balanced_weight", "features")
+    train, validation, test = [encoded.filter(F.col("split") == s).cache()
+                               for s in ("train", "validation", "test")]
+    total = train.agg(F.sum("balanced_weight")).first()[0]
+    # half of the rows, chosen by hash, are mirrored: (x, y) -> (-x, 1 - y) leaves the log loss
+    # unchanged and lets the constant column act as a penalised intercept
+    flip = (F.xxhash64(F.monotonically_increasing_id(), F.lit(SEED)) % 2 == 0)
+    mirrored = train.withColumns({
+        "_sign": F.when(flip, F.lit(-1.0)).otherwise(F.lit(1.0)),
+        "_label": F.when(flip, F.lit(1.0) - F.col("target_slow")).otherwise(F.col("target_slow").cast("double")),
+    })
+    mirrored = Interaction(inputCols=["_sign", "features"], outputCol="_signed").transform(mirrored)
+    logistic = LogisticRegression(featuresCol="_signed", labelCol="_label", weightCol="balanced_weight",
+                                  fitIntercept=False, standardization=False, elasticNetParam=0.0,
+                                  regParam=1.0 / (CLOSURE_C * total), maxIter=1000, tol=1e-12)
+    logistic_model = logistic.fit(mirrored).setFeaturesCol("features")
+    tree = DecisionTreeClassifier(labelCol="target_slow", weightCol="balanced_weight", impurity="gini",
+                                  minWeightFractionPerNode=MIN_LEAF_WEIGHT_FRACTION, seed=SEED, maxBins=64)
+    tree_search = md.holdout_search(tree, [{"maxDepth": d} for d in TREE_DEPTHS], train, validation,
+                                    _request_ap, True)
+    thresholds = {}
+    frames = []
+    for name, model, c_value, depth in (("logistic", logistic_model, CLOSURE_C, None),
+                                        ("decision_tree", tree_search.model, None,
+                                         TREE_DEPTHS[tree_search.index])):
+        val_scored = md.positive_probability(model.transform(validation))
+        threshold = mt.best_threshold(val_scored, "target_slow", "score", "weight").first()["threshold"]
+        thresholds[name] = threshold
+        scored = md.positive_probability(model.transform(test))
+        row = {}
+        for part in (mt.roc_auc(scored, "target_slow", "score", "weight"),
+                     mt.average_precision(scored, "target_slow", "score", "weight"),
+                     mt.brier_score(scored, "target_slow", "score", "weight"),
+                     mt.threshold_metrics(scored, "target_slow", "score", threshold, "weight")):
+            row.update(part.first().asDict())
+        frames.append((name, row["roc_auc"], row["pr_auc"], row["brier"], row["precision"], row["recall"],
+                       row["f1"], row["balanced_accuracy"], threshold, c_value, depth))
+    schema = ("model string, roc_auc double, pr_auc double, brier double, precision double, recall double, "
+              "f1 double, balanced_accuracy double, threshold double, C double, max_depth int")
+    metrics = spark.createDataFrame(frames, schema)
+    result = ClosureModels(design, names, logistic_model, tree_search, metrics, thresholds, train)
+    data.memo["closure_models"] = result
+    return result
+
+
+def closure_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the closure logistic model (the intercept is the constant column, not listed)."""
+    models = closure_models(spark, data_dir)
+    coef = models.logistic.coefficients.toArray()
+    rows = [(name, float(v)) for name, v in zip(models.feature_names, coef)]
+    table = spark.createDataFrame(rows, "feature string, coefficient_for_slow double")
+    return table.withColumn("odds_ratio", F.exp("coefficient_for_slow"))
+
+
+def closure_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = closure_logistic(spark, data_dir).orderBy(F.desc("coefficient_for_slow"), "feature")
+    return overwrite_table(spark, table, analysis_data(spark, data_dir).path("closure_odds_ratios"))
+
+
+def closure_intercept(spark: SparkSession, data_dir: str) -> float:
+    return float(closure_models(spark, data_dir).logistic.coefficients.toArray()[-1])
+
+
+def closure_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request-weighted validation average precision of each tree depth, the chosen one flagged."""
+    search = closure_models(spark, data_dir).tree
+    rows = [(d, float(s) if s is not None else None, i == search.index)
+            for i, (d, s) in enumerate(zip(TREE_DEPTHS, search.scores))]
+    return spark.createDataFrame(rows, "max_depth int, validation_pr_auc double, chosen boolean")
+
+
+def closure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of both closure models; writes odds ratios, rate tables and the split summary."""
+    data = analysis_data(spark, data_dir)
+    models = closure_models(spark, data_dir)
+    closure_odds_ratios(spark, data_dir)
+    for name, table in (("closure_rates_service", slow_rate_by_service(spark, data_dir)),
+                        ("closure_rates_agency", slow_rate_by_agency(spark, data_dir)),
+                        ("closure_rates_source", slow_rate_by_source(spark, data_dir)),
+                        ("closure_split_summary", split_summary(spark, data_dir))):
+        overwrite_table(spark, table, data.path(name))
+    return models.metrics

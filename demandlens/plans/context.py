@@ -28,6 +28,7 @@ class AnalysisData:
         self.spark = spark
         self.data_dir = data_dir
         self.snow_group = snow_group
+        self.memo: dict[str, object] = {}
 
     def path(self, name: str, *params: object) -> str:
         return table_path(self.spark, self.data_dir, name, *params)
