@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandlens.session import ship_library
+
 DEFAULT_BLOCK = 2048
 
 
@@ -54,13 +56,15 @@ def label_distance_sums(points: DataFrame, n_labelings: int, key: str = "comm_co
     (array<int>, one label per labeling).  The point itself is included with
     distance 0 and counted in ``count``.
     """
+    ship_library(points.sparkSession)
     n = points.count()
     blocks = block_count(n, block_size)
     block = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks))
     base = points.select(key, "features", "labels", block.alias("_block"))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = base.select(key, "features", "labels", F.col("_block").alias("a"), others.alias("b"))
-    right = base.select(key, "features", "labels", others.alias("a"), F.col("_block").alias("b"))
+    right = base.select(F.col(key).alias("r_key"), F.col("features").alias("r_features"),
+                        F.col("labels").alias("r_labels"), others.alias("a"), F.col("_block").alias("b"))
     schema = T.StructType([
         T.StructField(key, T.StringType()),
         T.StructField("labeling", T.IntegerType()),
@@ -73,10 +77,10 @@ def label_distance_sums(points: DataFrame, n_labelings: int, key: str = "comm_co
         if lhs.empty or rhs.empty:
             return pd.DataFrame({f.name: [] for f in schema.fields})
         x = np.stack(lhs["features"].to_numpy()).astype(float)
-        y = np.stack(rhs["features"].to_numpy()).astype(float)
+        y = np.stack(rhs["r_features"].to_numpy()).astype(float)
         d2 = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2.0 * x @ y.T
         dist = np.sqrt(np.maximum(d2, 0.0))
-        rlabels = np.stack(rhs["labels"].to_numpy()).astype(int)
+        rlabels = np.stack(rhs["r_labels"].to_numpy()).astype(int)
         keys = lhs[key].to_numpy()
         frames = []
         for m in range(n_labelings):

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlens.operators import geometry as geo
+from demandlens.operators import kmeans as kmn
+from demandlens.operators import ward
 from demandlens.operators import metrics as mt
 from demandlens.operators import profiles as pf
 from demandlens.operators.requests import COMMUNITY_AGENCY_COUNTS_SQL, COMMUNITY_SERVICE_COUNTS_SQL
 from demandlens.plans.context import analysis_data
-from demandlens.sources.materialize import materialize
+from demandlens.sources.materialize import materialize, overwrite_table
 
 
 def _counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -141,6 +143,226 @@ def approx_community_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct("comm_code", rsd=0.02).cast("bigint").alias("communities"))
 
 
+# clustering ------------------------------------------------------------------------
+SEED = 20260831
+K_RANGE = tuple(range(2, 9))
+RESTARTS = 80
+DEFAULT_K = 3
+MIN_CLUSTER = 8
+SAMPLE_POINTS = 2000
+SHARE_PREFIXES = ("service_share__", "agency_share__")
+
+
+def _memo(spark: SparkSession, data_dir: str, key: str, build):
+    data = analysis_data(spark, data_dir)
+    if key not in data.memo:
+        data.memo[key] = build()
+    return data.memo[key]
+
+
+def _labels_wide(labels: DataFrame, ks: list[int]) -> DataFrame:
+    """(comm_code, labels) with one label per k, in the order of ``ks``."""
+    pairs = F.array_sort(F.collect_list(F.struct("k", "cluster")))
+    return labels.groupBy("comm_code").agg(F.transform(pairs, lambda p: p["cluster"]).alias("labels"))
+
+
+class Sweep:
+    """k-means labels for every usable k, with the k table and the chosen k."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        data = analysis_data(spark, data_dir)
+        self.points = materialize(spark, scaled_points(features(spark, data_dir)),
+                                  data.path("community_points", pf.FULL_WINDOW))
+        self.n = self.points.count()
+        self.ks = kmn.usable_ks(K_RANGE, self.n)
+        labels = kmn.kmeans(self.points, self.ks, RESTARTS, SEED)
+        self.labels = materialize(spark, labels, data.path("community_labels", self.ks, RESTARTS, SEED))
+        wide = self.points.join(_labels_wide(self.labels, self.ks), "comm_code")
+        sil = geo.silhouette_by_labeling(wide, len(self.ks))
+        ks_frame = spark.createDataFrame([(i, k) for i, k in enumerate(self.ks)], "labeling int, k int")
+        smallest = self.labels.groupBy("k", "cluster").count().groupBy("k").agg(
+            F.min("count").alias("smallest_cluster"))
+        table = sil.join(ks_frame, "labeling").join(smallest, "k").select(
+            F.col("k").cast("int").alias("k"), "silhouette", F.col("smallest_cluster").cast("bigint"))
+        self.k_table = materialize(spark, table, data.path("community_k_table", self.ks, RESTARTS, SEED))
+        best = self.k_table.orderBy(
+            F.desc(F.col("smallest_cluster") >= MIN_CLUSTER), F.desc_nulls_last("silhouette"),
+            F.desc("smallest_cluster"), F.asc("k")).first()
+        self.chosen = best["k"] if best is not None else None
+
+    def assignments(self, k: int | None = None) -> DataFrame:
+        k = self.chosen if k is None else k
+        return self.labels.filter(F.col("k") == k).select("comm_code", "cluster")
+
+
+def sweep(spark: SparkSession, data_dir: str) -> Sweep:
+    return _memo(spark, data_dir, "community_sweep", lambda: Sweep(spark, data_dir))
+
+
+def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen-k assignments with names, totals and the intensity statistics."""
+    sw = sweep(spark, data_dir)
+    long = features(spark, data_dir)
+    names = long.select("comm_code", "comm_name", "total_requests").distinct()
+    stats = annual_entity_stats(spark, data_dir).select("comm_code", "mean_annual_requests")
+    cv = long.filter(F.col("feature") == "annual_cv").select("comm_code", F.col("value").alias("annual_cv"))
+    return sw.assignments().join(names, "comm_code").join(stats, "comm_code").join(cv, "comm_code")
+
+
+def kmeans_assignments(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    sw = sweep(spark, data_dir)
+    if k in sw.ks:
+        return sw.assignments(k)
+    return kmn.kmeans(sw.points, [k], RESTARTS, SEED).select("comm_code", "cluster")
+
+
+def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sweep(spark, data_dir).k_table
+
+
+def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    sw = sweep(spark, data_dir)
+    return sw.k_table.filter(F.col("k") == F.lit(sw.chosen))
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sweep(spark, data_dir).assignments().groupBy("cluster").agg(
+        F.count(F.lit(1)).cast("bigint").alias("size"))
+
+
+def cluster_top_dimensions(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Per cluster, the ``n`` share features whose cluster mean most exceeds the overall mean."""
+    long = features(spark, data_dir).filter(
+        F.col("feature").startswith(SHARE_PREFIXES[0]) | F.col("feature").startswith(SHARE_PREFIXES[1]))
+    overall = long.groupBy("feature").agg(F.avg("value").alias("_overall"))
+    by_cluster = long.join(sweep(spark, data_dir).assignments(), "comm_code").groupBy(
+        "cluster", "feature").agg(F.avg("value").alias("_mean"))
+    lifts = by_cluster.join(overall, "feature").withColumn("lift", F.col("_mean") - F.col("_overall"))
+    # one row per cluster and feature: bounded by k times the feature count
+    w = Window.partitionBy("cluster").orderBy(F.desc("lift"), F.asc("feature"))
+    return lifts.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n).select(
+        "cluster", "position", "feature", "lift")
+
+
+def cluster_examples(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Names of each cluster's ``n`` largest communities by total requests, joined with ', '."""
+    members = _members(spark, data_dir)
+    w = Window.partitionBy("cluster").orderBy(F.desc("total_requests"), F.asc("comm_code"))
+    top = members.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= n)
+    ordered = F.array_sort(F.collect_list(F.struct("_pos", "comm_name")))
+    return top.groupBy("cluster").agg(
+        F.array_join(F.transform(ordered, lambda s: s["comm_name"]), ", ").alias("examples"))
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, median yearly requests and variation, a text profile and examples per cluster."""
+    members = _members(spark, data_dir)
+    stats = members.groupBy("cluster").agg(
+        F.count(F.lit(1)).cast("bigint").alias("communities"),
+        F.median("mean_annual_requests").alias("median_annual_requests"),
+        F.median("annual_cv").alias("median_annual_cv"),
+    )
+    tops = cluster_top_dimensions(spark, data_dir)
+    label = F.concat(
+        F.expr("substr(feature, instr(feature, '__') + 2)"),
+        F.lit(" (+"), F.format_string("%.1f", F.round(F.col("lift") * 100, 1)), F.lit("%)"))
+    texts = tops.groupBy("cluster").agg(F.array_join(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", label.alias("t")))), lambda s: s["t"]),
+        "; ").alias("profile"))
+    return stats.join(texts, "cluster", "left").join(cluster_examples(spark, data_dir), "cluster", "left").select(
+        "cluster", "communities", "median_annual_requests", "median_annual_cv", "profile", "examples")
+
+
+def _share_points(long: DataFrame) -> DataFrame:
+    shares = long.filter(
+        F.col("feature").startswith(SHARE_PREFIXES[0]) | F.col("feature").startswith(SHARE_PREFIXES[1]))
+    return scaled_points(shares)
+
+
+def _ari_against(a: DataFrame, b: DataFrame) -> float:
+    joined = a.withColumnRenamed("cluster", "x").join(b.withColumnRenamed("cluster", "y"), "comm_code")
+    return mt.adjusted_rand_index(joined, "x", "y").first()["ari"]
+
+
+def composition_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recluster on share features alone at the chosen k and compare with the main labels."""
+    def build():
+        sw = sweep(spark, data_dir)
+        labels = kmn.kmeans(_share_points(features(spark, data_dir)), [sw.chosen], RESTARTS, SEED)
+        return spark.createDataFrame(
+            [(sw.chosen, _ari_against(sw.assignments(), labels.select("comm_code", "cluster")))],
+            "k int, composition_ari double")
+
+    return _memo(spark, data_dir, "composition_stability", build)
+
+
+def temporal_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the early and late windows separately on the common communities and compare."""
+    def build():
+        sw = sweep(spark, data_dir)
+        common = common_entities(spark, data_dir)
+        early = features(spark, data_dir, pf.EARLY_WINDOW).join(common, "comm_code", "left_semi")
+        late = features(spark, data_dir, pf.LATE_WINDOW).join(common, "comm_code", "left_semi")
+        shared = early.select("feature").distinct().intersect(late.select("feature").distinct())
+        early = early.join(shared, "feature", "left_semi")
+        late = late.join(shared, "feature", "left_semi")
+        n = common.count()
+        if sw.chosen is None or n <= sw.chosen:
+            return spark.createDataFrame([(sw.chosen, None)], "k int, temporal_ari double")
+        a = kmn.kmeans(scaled_points(early), [sw.chosen], RESTARTS, SEED).select("comm_code", "cluster")
+        b = kmn.kmeans(scaled_points(late), [sw.chosen], RESTARTS, SEED).select("comm_code", "cluster")
+        return spark.createDataFrame([(sw.chosen, _ari_against(a, b))], "k int, temporal_ari double")
+
+    return _memo(spark, data_dir, "temporal_stability", build)
+
+
+def sampled_silhouette(spark: SparkSession, data_dir: str, points: int = SAMPLE_POINTS) -> DataFrame:
+    """Silhouette of the chosen clustering estimated on a seeded sample of about ``points`` communities."""
+    sw = sweep(spark, data_dir)
+    fraction = min(1.0, points / max(sw.n, 1))
+    sample = sw.points.sample(fraction=fraction, seed=SEED).join(
+        sw.assignments().select("comm_code", F.array("cluster").alias("labels")), "comm_code")
+    sil = geo.silhouette_by_labeling(sample, 1)
+    return sil.select(F.lit(sw.chosen).cast("int").alias("k"),
+                      F.lit(fraction).alias("sample_fraction"), "silhouette")
+
+
+def community_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignments at the chosen k; also writes the k table, profiles and a summary row."""
+    data = analysis_data(spark, data_dir)
+    sw = sweep(spark, data_dir)
+    members = _members(spark, data_dir)
+    assignments = members.select("comm_code", "comm_name", "total_requests", "cluster")
+    written = overwrite_table(spark, assignments, data.path("community_assignments"))
+    overwrite_table(spark, cluster_profiles(spark, data_dir), data.path("community_profiles"))
+    summary = community_summary(spark, data_dir)
+    overwrite_table(spark, summary, data.path("community_summary"))
+    return written
+
+
+def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    sw = sweep(spark, data_dir)
+    chosen = select_k(spark, data_dir).first()
+    return spark.createDataFrame([(
+        sw.n, sw.chosen, chosen["silhouette"] if chosen else None,
+        ward_agreement(spark, data_dir).first()["ward_ari"],
+        composition_stability(spark, data_dir).first()["composition_ari"],
+        temporal_stability(spark, data_dir).first()["temporal_ari"],
+    )], "communities long, k int, silhouette double, ward_ari double, composition_ari double, "
+        "temporal_ari double")
+
+
+def ward_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted Rand index of Ward clusters against the k-means clusters at the chosen k."""
+    def build():
+        sw = sweep(spark, data_dir)
+        labels = ward.ward_labels(sw.points, sw.chosen)
+        return spark.createDataFrame([(sw.chosen, _ari_against(sw.assignments(), labels))],
+                                     "k int, ward_ari double")
+
+    return _memo(spark, data_dir, "ward_agreement", build)
+
+
 # Reference SQL (DuckDB) over the landed tables, used by the tests.
 _SERVICE = COMMUNITY_SERVICE_COUNTS_SQL
 _AGENCY = COMMUNITY_AGENCY_COUNTS_SQL

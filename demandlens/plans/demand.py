@@ -351,3 +351,44 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     table = spark.createDataFrame(rows, "feature string, importance double").orderBy(
         F.desc("importance"), "feature")
     return overwrite_table(spark, table, analysis_data(spark, data_dir).path("impurity_importance"))
+
+
+# exact tables ------------------------------------------------------------------------
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-year metrics of the seasonal baseline."""
+    data = analysis_data(spark, data_dir)
+    days = data.season_days()
+    train = days.filter(F.col("year") <= TRAIN_LAST_YEAR)
+    test = ts.seasonal_baseline(days.filter(F.col("year") == TEST_YEAR), train)
+    return mt.regression_metrics(test)
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form z-scores of the 24 model features with training means and population deviations."""
+    days = analysis_data(spark, data_dir).season_days()
+    scaler = md.fit_standardizer(days.filter(F.col("year") <= TRAIN_LAST_YEAR), FULL)
+    scaled = days.select("date", *[v.alias(k) for k, v in scaler.columns().items()])
+    return scaled.unpivot("date", list(FULL), "feature", "z")
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+REGRESSION_METRICS_SQL = f"""
+WITH b AS ({ts.SEASONAL_BASELINE_SQL}),
+d AS ({ts.SEASON_DAYS_SQL}),
+t AS (SELECT b.request_count::DOUBLE AS y, greatest(b.prediction, 1e-8) AS p
+      FROM b JOIN d USING (date) WHERE d.year = 2025)
+SELECT avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+  CASE WHEN var_pop(y) > 0 THEN 1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END AS r2,
+  avg(2 * (CASE WHEN y > 0 THEN y * ln(y / p) ELSE 0 END - y + p)) AS poisson_deviance
+FROM t
+"""
+
+_UNPIVOT_COLUMNS = ", ".join(FULL)
+STANDARDIZE_SQL = f"""
+WITH d AS ({ts.SEASON_DAYS_SQL}),
+l AS (UNPIVOT (SELECT date, year, {", ".join(f"{c}::DOUBLE AS {c}" for c in FULL)} FROM d)
+      ON {_UNPIVOT_COLUMNS} INTO NAME feature VALUE x),
+s AS (SELECT feature, avg(x) AS m, stddev_pop(x) AS sd FROM l WHERE year <= 2023 GROUP BY feature)
+SELECT l.date, l.feature, (l.x - s.m) / CASE WHEN s.sd > 0 THEN s.sd ELSE 1 END AS z
+FROM l JOIN s USING (feature)
+"""

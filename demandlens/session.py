@@ -82,3 +82,28 @@ def delete_path(spark: SparkSession, path: str) -> None:
 def write_marker(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.create(hpath, True).close()
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Vectorised UDFs in this library call helper functions of the package, so
+    executors need the package itself.  It is zipped on the driver and added
+    with ``addPyFile``, which distributes it with the job like ``--py-files``.
+    """
+    import zipfile
+    from pathlib import Path
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="demandlens-lib-")) / "demandlens.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for source in sorted(package.rglob("*.py")):
+            zf.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
+    _SHIPPED.add(key)
