@@ -209,3 +209,12 @@ GROUP BY ALL
 
 COMMUNITY_SERVICE_COUNTS_SQL = _COMMUNITY_SQL.format(dim="service_name")
 COMMUNITY_AGENCY_COUNTS_SQL = _COMMUNITY_SQL.format(dim="agency_responsible")
+
+DAILY_VALID_REQUESTS_SQL = """
+SELECT requested_date::DATE AS date, agency_responsible, count(DISTINCT service_request_id)::BIGINT AS requests
+FROM service_requests
+WHERE status_description IS NOT NULL
+  AND NOT starts_with(status_description, 'Duplicate')
+  AND status_description <> 'TO BE DELETED'
+GROUP BY ALL
+"""

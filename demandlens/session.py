@@ -53,12 +53,29 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+_LIBRARY_DIGEST: list[str] = []
+
+
+def library_digest() -> str:
+    """Digest of this package's source, so tables written by other code versions are not reused."""
+    if not _LIBRARY_DIGEST:
+        from pathlib import Path
+
+        package = Path(__file__).resolve().parent
+        h = hashlib.sha1()
+        for source in sorted(package.rglob("*.py")):
+            h.update(str(source.relative_to(package)).encode())
+            h.update(source.read_bytes())
+        _LIBRARY_DIGEST.append(h.hexdigest()[:12])
+    return _LIBRARY_DIGEST[0]
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str, *params: object) -> str:
-    """Folder for a derived table of ``data_dir``; parameters change the folder."""
+    """Folder for a derived table of ``data_dir``; parameters and code version change the folder."""
     source = data_dir.rstrip("/")
     if "://" not in source:
         source = os.path.abspath(source)
-    return f"{workspace_root(spark)}/demandlens/{name}-{fingerprint(source, *params)}"
+    return f"{workspace_root(spark)}/demandlens/{name}-{fingerprint(source, library_digest(), *params)}"
 
 
 def _fs(spark: SparkSession, path: str):

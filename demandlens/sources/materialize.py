@@ -46,7 +46,18 @@ def materialize(
     return spark.read.parquet(path)
 
 
+_WRITTEN: dict[int, set[str]] = {}
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Rewrite ``path`` from ``df`` and return the written table (cuts the lineage)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to ``path`` (replacing an earlier run's copy) and return the written table.
+
+    Within one session a path is written once: later calls read it back, so a
+    DataFrame already reading the files is never invalidated.  Reading back
+    the written files also cuts the lineage for later steps.
+    """
+    done = _WRITTEN.setdefault(id(spark.sparkContext), set())
+    if path not in done:
+        df.write.mode("overwrite").parquet(path)
+        done.add(path)
     return spark.read.parquet(path)
