@@ -3,7 +3,7 @@
 Scalers are fitted with one aggregate over the training rows (population
 standard deviation, a zero deviation scaling by 1) and applied as column
 arithmetic, so scaled features stay inside whole-stage codegen.  Candidate
-hyperparameters are fitted with ``Estimator.fitMultiple`` on training rows and
+hyperparameters are fitted concurrently on training rows and
 the winner is chosen on the validation split only; nothing is refitted.
 """
 
@@ -56,6 +56,23 @@ def positive_probability(df: DataFrame, column: str = "probability", out: str =
     return df.withColumn(out, vector_to_array(F.col(column))[1])
 
 
+TREE_MEMORY_MB = 128
+
+
+def heap_megabytes(spark) -> int:
+    """Maximum heap of the driver JVM (in local mode also the executor's)."""
+    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20))
+
+
+def tree_fit_parallelism(spark, partitions: int, memory_mb: int = TREE_MEMORY_MB, cap: int = 8) -> int:
+    """Concurrent tree-ensemble fits that keep split statistics within half of the heap.
+
+    Each fit's tasks may each hold up to ``memory_mb`` of node statistics.
+    """
+    budget = heap_megabytes(spark) // 2
+    return max(1, min(cap, budget // max(1, partitions * memory_mb)))
+
+
 @dataclass
 class SearchResult:
     """The chosen candidate and every candidate's validation score."""
@@ -73,11 +90,27 @@ def holdout_search(
     validation: DataFrame,
     score: Callable[[DataFrame], float],
     higher_is_better: bool,
+    parallelism: int = 8,
 ) -> SearchResult:
-    """Fit every candidate on ``train``; keep the best validation score, first listed on ties."""
+    """Fit every candidate on ``train``; keep the best validation score, first listed on ties.
+
+    Candidates are fitted and scored from a small thread pool, so several Spark
+    jobs run at once (as ``CrossValidator`` does with its ``parallelism``); a
+    small training table then still keeps every core busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     param_maps = [{estimator.getParam(k): v for k, v in c.items()} for c in candidates]
-    models: dict[int, Model] = dict(estimator.fitMultiple(train, param_maps))
-    scores = [score(models[i].transform(validation)) for i in range(len(candidates))]
+
+    def fit_and_score(i: int) -> tuple[Model, float]:
+        model = estimator.copy(param_maps[i]).fit(train)
+        return model, score(model.transform(validation))
+
+    workers = max(1, min(parallelism, len(candidates)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = list(pool.map(fit_and_score, range(len(candidates))))
+    models: dict[int, Model] = {i: m for i, (m, _) in enumerate(results)}
+    scores = [s for _, s in results]
     best = 0
     for i, s in enumerate(scores):
         if s is None:

@@ -392,8 +392,10 @@ def closure_models(spark: SparkSession, data_dir: str) -> ClosureModels:
     logistic_model = logistic.fit(mirrored).setFeaturesCol("features")
     tree = DecisionTreeClassifier(labelCol="target_slow", weightCol="balanced_weight", impurity="gini",
                                   minWeightFractionPerNode=MIN_LEAF_WEIGHT_FRACTION, seed=SEED, maxBins=64)
+    tree = tree.setMaxMemoryInMB(md.TREE_MEMORY_MB)
     tree_search = md.holdout_search(tree, [{"maxDepth": d} for d in TREE_DEPTHS], train, validation,
-                                    _request_ap, True)
+                                    _request_ap, True,
+                                    md.tree_fit_parallelism(spark, train.rdd.getNumPartitions()))
     thresholds = {}
     frames = []
     for name, model, c_value, depth in (("logistic", logistic_model, CLOSURE_C, None),

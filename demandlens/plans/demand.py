@@ -56,6 +56,7 @@ class Splits:
     validation: DataFrame
     test: DataFrame
     scaler: md.Standardizer
+    partitions: int = 1
 
 
 def _memo(spark: SparkSession, data_dir: str, key: str, build):
@@ -80,9 +81,11 @@ def splits(spark: SparkSession, data_dir: str) -> Splits:
             array_to_vector(scaled).alias("scaled_features"),
             *[F.col(c).cast("double").alias(f"raw__{c}") for c in FULL],
         )
-        parts = [vectors.filter(cond).cache() for cond in (
+        # the table is bounded by the calendar; a few partitions let tree fits share the cores
+        width = min(4, spark.sparkContext.defaultParallelism)
+        parts = [vectors.filter(cond).repartition(width).cache() for cond in (
             F.col("year") <= TRAIN_LAST_YEAR, F.col("year") == VALIDATION_YEAR, F.col("year") == TEST_YEAR)]
-        return Splits(parts[0], parts[1], parts[2], scaler)
+        return Splits(parts[0], parts[1], parts[2], scaler, width)
 
     return _memo(spark, data_dir, "demand_splits", build)
 
@@ -128,11 +131,11 @@ def forecast(spark: SparkSession, data_dir: str) -> ForecastResults:
             glr, [{"regParam": a / train_mean} for a in ALPHAS], scaled[0], scaled[1], _mae, False)
         poisson.params = {"alpha": ALPHAS[poisson.index]}
         forest_est = RandomForestRegressor(numTrees=FOREST_TREES, featureSubsetStrategy="all",
-                                           seed=SEED, maxBins=64, maxMemoryInMB=1024)
+                                           seed=SEED, maxBins=64, maxMemoryInMB=md.TREE_MEMORY_MB)
         grid = [(d, leaf) for d in FOREST_DEPTHS for leaf in FOREST_LEAVES]
         forest = md.holdout_search(
             forest_est, [{"maxDepth": _depth(d), "minInstancesPerNode": leaf} for d, leaf in grid],
-            raw[0], raw[1], _mae, False)
+            raw[0], raw[1], _mae, False, md.tree_fit_parallelism(spark, s.partitions))
         forest.params = {"max_depth": grid[forest.index][0], "min_samples_leaf": grid[forest.index][1]}
 
         baseline = ts.seasonal_baseline(s.test, s.train)
@@ -301,11 +304,12 @@ def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResul
                 f"logistic{suffix}", lsearch, sc[1], sc[2], C_GRID[lsearch.index], None, None)
             forest = RandomForestClassifier(labelCol="high_demand", weightCol="class_weight",
                                             numTrees=CLASSIFIER_TREES, featureSubsetStrategy="sqrt",
-                                            seed=SEED, maxBins=64, maxMemoryInMB=1024)
+                                            seed=SEED, maxBins=64, maxMemoryInMB=md.TREE_MEMORY_MB)
             grid = [(d, leaf) for d in CLASSIFIER_DEPTHS for leaf in CLASSIFIER_LEAVES]
             fsearch = md.holdout_search(
                 forest, [{"maxDepth": _depth(d), "minInstancesPerNode": leaf} for d, leaf in grid],
-                rw[0], rw[1], _ap, True)
+                rw[0], rw[1], _ap, True,
+                md.tree_fit_parallelism(spark, splits(spark, data_dir).partitions))
             d, leaf = grid[fsearch.index]
             out[f"random_forest{suffix}"] = _classifier_metrics(
                 f"random_forest{suffix}", fsearch, rw[1], rw[2], None, d, leaf)
