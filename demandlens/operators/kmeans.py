@@ -138,12 +138,15 @@ def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
     schema = T.StructType([
         T.StructField("run", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
         T.StructField("count", T.LongType()), T.StructField("sse", T.DoubleType()),
+        T.StructField("members", T.LongType()),
         T.StructField("sums", T.ArrayType(T.DoubleType())),
     ])
     zero = F.array_repeat(F.lit(0.0), d)
     inertia = np.full(runs, np.inf)
     counts = np.zeros((runs, kmax), dtype=np.int64)
     done = np.zeros(runs, dtype=bool)
+    previous_counts = np.full((runs, kmax), -1, dtype=np.int64)
+    previous_signature = np.zeros((runs, kmax), dtype=np.int64)
     iteration = 0
     for iteration in range(1, max_iter + 1):
         bc = spark.sparkContext.broadcast(centers)
@@ -153,11 +156,16 @@ def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
             sums = np.zeros_like(cen)
             cnt = np.zeros(cen.shape[:2], dtype=np.int64)
             sse = np.zeros(cen.shape[:2])
+            members = np.zeros(cen.shape[:2], dtype=np.int64)
             runs_, kmax_, d_ = cen.shape
             flat_sums = sums.reshape(runs_ * kmax_, d_)
-            for x, _ in _batches(it):
+            for x, h in _batches(it):
                 idx, d2 = _nearest(x, cen, valid)
                 cell = (idx + np.arange(runs_)[None, :] * kmax_).reshape(-1)
+                # membership signature: exact integer sum of 20-bit point hashes per cluster
+                tag = np.repeat((h >> np.uint64(44)).astype(np.float64), runs_)
+                members += np.rint(np.bincount(cell, weights=tag, minlength=runs_ * kmax_)).astype(
+                    np.int64).reshape(runs_, kmax_)
                 cnt += np.bincount(cell, minlength=runs_ * kmax_).reshape(runs_, kmax_)
                 sse += np.bincount(cell, weights=d2.reshape(-1), minlength=runs_ * kmax_).reshape(runs_, kmax_)
                 rep = np.repeat(x, runs_, axis=0)
@@ -168,26 +176,30 @@ def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
                 return
             yield pd.DataFrame({"run": r_idx.astype(np.int32), "cluster": c_idx.astype(np.int32),
                                 "count": cnt[r_idx, c_idx], "sse": sse[r_idx, c_idx],
+                                "members": members[r_idx, c_idx],
                                 "sums": [sums[r, c].tolist() for r, c in zip(r_idx, c_idx)]})
 
         parts = staged.mapInPandas(step, schema)
         reduced = parts.groupBy("run", "cluster").agg(
-            F.sum("count").alias("count"), F.sum("sse").alias("sse"),
+            F.sum("count").alias("count"), F.sum("sse").alias("sse"), F.sum("members").alias("members"),
             F.aggregate(F.collect_list("sums"), zero,
                         lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("sums"),
         ).collect()
         bc.unpersist()
         new = centers.copy()
         counts = np.zeros((runs, kmax), dtype=np.int64)
+        signature = np.zeros((runs, kmax), dtype=np.int64)
         inertia = np.zeros(runs)
         for row in reduced:
             r, c = row["run"], row["cluster"]
             counts[r, c] = row["count"]
+            signature[r, c] = row["members"]
             inertia[r] += row["sse"]
             new[r, c] = np.asarray(row["sums"]) / row["count"]
-        shift = ((new - centers) ** 2).sum(axis=(1, 2))
-        scale = 1.0 + (centers ** 2).sum(axis=(1, 2))
-        done = shift <= 1e-20 * scale
+        # a run has converged when no point changed cluster: then its centres are the means
+        # of the assignment that produced them
+        done = ((counts == previous_counts) & (signature == previous_signature)).all(axis=1)
+        previous_counts, previous_signature = counts, signature
         centers = new
         if done.all():
             break

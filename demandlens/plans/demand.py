@@ -23,6 +23,7 @@ from demandlens.operators import metrics as mt
 from demandlens.operators import models as md
 from demandlens.operators import timeseries as ts
 from demandlens.plans.context import analysis_data
+from demandlens.session import workspace_root
 from demandlens.sources.materialize import overwrite_table
 
 SEED = 20260831
@@ -69,6 +70,8 @@ def _memo(spark: SparkSession, data_dir: str, key: str, build):
 def splits(spark: SparkSession, data_dir: str) -> Splits:
     """In-season days split by year, with raw and z-scored feature vectors."""
     def build() -> Splits:
+        # tree fits checkpoint their node-id cache into the session's checkpoint folder
+        workspace_root(spark)
         days = analysis_data(spark, data_dir).season_days().withColumn(
             "label", F.col("request_count").cast("double"))
         train_raw = days.filter(F.col("year") <= TRAIN_LAST_YEAR)
@@ -131,7 +134,8 @@ def forecast(spark: SparkSession, data_dir: str) -> ForecastResults:
             glr, [{"regParam": a / train_mean} for a in ALPHAS], scaled[0], scaled[1], _mae, False)
         poisson.params = {"alpha": ALPHAS[poisson.index]}
         forest_est = RandomForestRegressor(numTrees=FOREST_TREES, featureSubsetStrategy="all",
-                                           seed=SEED, maxBins=64, maxMemoryInMB=md.TREE_MEMORY_MB)
+                                           seed=SEED, maxBins=32, maxMemoryInMB=md.TREE_MEMORY_MB,
+                                           cacheNodeIds=True, checkpointInterval=10)
         grid = [(d, leaf) for d in FOREST_DEPTHS for leaf in FOREST_LEAVES]
         forest = md.holdout_search(
             forest_est, [{"maxDepth": _depth(d), "minInstancesPerNode": leaf} for d, leaf in grid],
@@ -304,7 +308,8 @@ def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResul
                 f"logistic{suffix}", lsearch, sc[1], sc[2], C_GRID[lsearch.index], None, None)
             forest = RandomForestClassifier(labelCol="high_demand", weightCol="class_weight",
                                             numTrees=CLASSIFIER_TREES, featureSubsetStrategy="sqrt",
-                                            seed=SEED, maxBins=64, maxMemoryInMB=md.TREE_MEMORY_MB)
+                                            seed=SEED, maxBins=32, maxMemoryInMB=md.TREE_MEMORY_MB,
+                                           cacheNodeIds=True, checkpointInterval=10)
             grid = [(d, leaf) for d in CLASSIFIER_DEPTHS for leaf in CLASSIFIER_LEAVES]
             fsearch = md.holdout_search(
                 forest, [{"maxDepth": _depth(d), "minInstancesPerNode": leaf} for d, leaf in grid],
