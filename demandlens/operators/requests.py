@@ -84,8 +84,15 @@ def group_services(groups: DataFrame, group: str) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``service_request_id`` (repeated rows are exact copies)."""
-    return requests.dropDuplicates(["service_request_id"])
+    """One row per ``service_request_id``.
+
+    Rows that share an id are exact copies, so the distinct projected rows are
+    one per id.  ``distinct`` plans as a hash aggregate on the row with no
+    buffers, combined inside each task before the shuffle; de-duplicating on
+    the id alone would carry the other columns in ``first()`` buffers, which
+    forces a sort-based aggregate.
+    """
+    return requests.distinct()
 
 
 def snow_counts(requests: DataFrame, services: DataFrame | Iterable[str],
