@@ -292,10 +292,19 @@ def _classifier_metrics(name: str, search: md.SearchResult, validation: DataFram
 
 
 def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResult]:
+    """Logistic and forest searches on all features and on weather features alone.
+
+    The two feature sets are searched concurrently, each with half of the
+    memory budget for concurrent tree fits.
+    """
     def build():
+        from concurrent.futures import ThreadPoolExecutor
+
         (train, validation, test), _, n = _labelled(spark, data_dir)
-        out = {}
-        for suffix, features in (("", FULL), ("_weather", WEATHER)):
+        tree_slots = max(1, md.tree_fit_parallelism(spark, splits(spark, data_dir).partitions) // 2)
+
+        def search(suffix: str, features: tuple[str, ...]) -> dict[str, ClassifierResult]:
+            out = {}
             sc = [with_features(d, features, True) for d in (train, validation, test)]
             rw = [with_features(d, features, False) for d in (train, validation, test)]
             logistic = LogisticRegression(labelCol="high_demand", weightCol="class_weight",
@@ -309,16 +318,19 @@ def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResul
             forest = RandomForestClassifier(labelCol="high_demand", weightCol="class_weight",
                                             numTrees=CLASSIFIER_TREES, featureSubsetStrategy="sqrt",
                                             seed=SEED, maxBins=32, maxMemoryInMB=md.TREE_MEMORY_MB,
-                                           cacheNodeIds=True, checkpointInterval=10)
+                                            cacheNodeIds=True, checkpointInterval=10)
             grid = [(d, leaf) for d in CLASSIFIER_DEPTHS for leaf in CLASSIFIER_LEAVES]
             fsearch = md.holdout_search(
                 forest, [{"maxDepth": _depth(d), "minInstancesPerNode": leaf} for d, leaf in grid],
-                rw[0], rw[1], _ap, True,
-                md.tree_fit_parallelism(spark, splits(spark, data_dir).partitions))
+                rw[0], rw[1], _ap, True, tree_slots)
             d, leaf = grid[fsearch.index]
             out[f"random_forest{suffix}"] = _classifier_metrics(
                 f"random_forest{suffix}", fsearch, rw[1], rw[2], None, d, leaf)
-        return out
+            return out
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            parts = list(pool.map(lambda args: search(*args), (("", FULL), ("_weather", WEATHER))))
+        return {**parts[0], **parts[1]}
 
     return _memo(spark, data_dir, "classifiers", build)
 
