@@ -88,7 +88,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     found = pii.find_personal_data(documents, pii.fit_look_alikes(documents), output="found").select("doc_id", "found")
     base = F.col("found.base")
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)]
+    counts = [pii.count_kind(base, kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.label_spans(base), 256).alias("base_sha256"),
                         pii.label_spans(F.col("found.spans")).alias("spans"))
 
