@@ -34,10 +34,11 @@ from demandlens.llm.textarrays import Fingerprints, grouped, text_blocks
 from demandlens.session import ship_library
 
 WIDTH = 400
-PASSES = 4
+PASSES = 5
 BLOCK = 4 << 20
 BUCKET_BYTES = 64 << 20
-ENTRY = np.dtype([("key", "<u8"), ("check", "<u4"), ("at", "<u4")])
+SAMPLED = np.dtype([("key", "<u8"), ("at", "<u4")])
+SUFFIX = np.dtype([("key", "<u8"), ("at", "<u4"), ("check", "<u4")])
 SENT = "bucket int, block long, kind int, data binary"
 RANGES = "key long, ranges binary"
 RESULT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
@@ -75,6 +76,23 @@ def _inside(ranges: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _sort(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the entries and, for each but the first in it, whether it equals the one before."""
+    key = np.ascontiguousarray(entries["key"])
+    order = np.argsort(key)
+    key = key[order]
+    same = key[1:] == key[:-1]
+    if "check" in entries.dtype.names:
+        check = entries["check"][order]
+        agree = check[1:] == check[:-1]
+        if (same & ~agree).any():  # two strings share a key, so their entries may be interleaved
+            order = np.lexsort([entries["check"], entries["key"]])
+            key, check = entries["key"][order], entries["check"][order]
+            same, agree = key[1:] == key[:-1], check[1:] == check[:-1]
+        same &= agree
+    return order, same
+
+
 def _send(choose: Callable[[np.ndarray, np.ndarray, pa.RecordBatch, int], np.ndarray], buckets: int):
     """Deal the chosen suffixes of each block into buckets.
 
@@ -87,10 +105,10 @@ def _send(choose: Callable[[np.ndarray, np.ndarray, pa.RecordBatch, int], np.nda
             for row, data, offsets in text_blocks(batch["text"], BLOCK):
                 entries = choose(data, offsets, batch, row)
                 keys = batch["key"].to_numpy()[row:row + len(offsets) - 1].astype(np.int64)
-                order = np.lexsort([entries["check"], entries["key"]])
+                order, same = _sort(entries)
                 entries = entries[order]
                 new = np.ones(len(entries), dtype=bool)
-                new[1:] = (entries["key"][1:] != entries["key"][:-1]) | (entries["check"][1:] != entries["check"][:-1])
+                new[1:] = ~same
                 again = ~new
                 again[:-1] |= ~new[1:]
                 out = [(block % buckets, 0, np.concatenate([keys, offsets]).tobytes()),
@@ -108,30 +126,31 @@ def _send(choose: Callable[[np.ndarray, np.ndarray, pa.RecordBatch, int], np.nda
     return run
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(kind_of_entry: np.dtype):
     """Sort one bucket at a time and send the positions of equal neighbours back to their blocks."""
-    for rows in grouped(batches, ["bucket"]):
-        kind, blocks = rows["kind"].to_numpy(), rows["block"].to_numpy()
-        passed = rows.filter(pa.array(kind != 2))
-        yield from passed.select(["bucket", "block", "kind", "data"]).to_batches()
-        parts = rows["data"].filter(pa.array(kind == 2)).to_pylist()
-        if len(parts) < 2:
-            continue
-        entries = np.frombuffer(b"".join(parts), dtype=ENTRY)
-        owner = np.repeat(np.arange(len(parts)), [len(p) // ENTRY.itemsize for p in parts])
-        order = np.lexsort([entries["check"], entries["key"]])
-        key, check = entries["key"][order], entries["check"][order]
-        same = (key[1:] == key[:-1]) & (check[1:] == check[:-1])
-        again = np.zeros(len(order), dtype=bool)
-        again[1:] = same
-        again[:-1] |= same
-        found = np.sort(order[again])
-        at, cuts = entries["at"][found], np.searchsorted(owner[found], np.arange(len(parts) + 1))
-        full = np.flatnonzero(np.diff(cuts))
-        own = blocks[kind == 2]
-        yield pa.record_batch([
-            pa.array(np.zeros(len(full)), pa.int32()), pa.array(own[full], pa.int64()), pa.array(np.ones(len(full)), pa.int32()),
-            pa.array([at[cuts[k]:cuts[k + 1]].tobytes() for k in full], pa.binary())], ["bucket", "block", "kind", "data"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in grouped(batches, ["bucket"]):
+            kind, blocks = rows["kind"].to_numpy(), rows["block"].to_numpy()
+            passed = rows.filter(pa.array(kind != 2))
+            yield from passed.select(["bucket", "block", "kind", "data"]).to_batches()
+            parts = rows["data"].filter(pa.array(kind == 2)).to_pylist()
+            if len(parts) < 2:
+                continue
+            entries = np.frombuffer(b"".join(parts), dtype=kind_of_entry)
+            owner = np.repeat(np.arange(len(parts)), [len(p) // kind_of_entry.itemsize for p in parts])
+            order, same = _sort(entries)
+            again = np.zeros(len(order), dtype=bool)
+            again[1:] = same
+            again[:-1] |= same
+            found = np.sort(order[again])
+            at, cuts = entries["at"][found], np.searchsorted(owner[found], np.arange(len(parts) + 1))
+            full = np.flatnonzero(np.diff(cuts))
+            own = blocks[kind == 2]
+            yield pa.record_batch([
+                pa.array(np.zeros(len(full)), pa.int32()), pa.array(own[full], pa.int64()), pa.array(np.ones(len(full)), pa.int32()),
+                pa.array([at[cuts[k]:cuts[k + 1]].tobytes() for k in full], pa.binary())], ["bucket", "block", "kind", "data"])
+
+    return run
 
 
 def _to_texts(before: int, after: int):
@@ -156,22 +175,14 @@ def _to_texts(before: int, after: int):
     return run
 
 
-def _repeats(texts: DataFrame, choose, buckets: int, before: int, after: int, name: str) -> tuple[DataFrame, str]:
+def _repeats(texts: DataFrame, choose, entry: np.dtype, buckets: int, before: int, after: int, name: str) -> tuple[DataFrame, str]:
     """Ranges around the chosen suffixes that occur at least twice, per text that has any."""
     sent = texts.mapInArrow(_send(choose, buckets), SENT)
-    sorted_ = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sort_buckets, SENT)
+    sorted_ = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sort_buckets(entry), SENT)
     back = sorted_.select("block", "kind", "data").repartition("block").sortWithinPartitions("block")
     return store(back.mapInArrow(_to_texts(before, after), RANGES), name)
 
 
-def _entries(prints: Fingerprints, at: np.ndarray, width: int) -> np.ndarray:
-    out = np.empty(len(at), dtype=ENTRY)
-    out["key"], out["at"] = prints.spans(at, at + width), at
-    middle = at + width // 2
-    out["check"] = (prints.spans(at, middle) * np.uint64(3) + prints.spans(middle, at + width)) >> np.uint64(32)
-    return out
-
-
 def _cover_sample(width: int):
     """Suffixes at cover positions, compared on the bytes that any aligned pair shares."""
     period, cover = difference_cover(width * 7 // 8)
@@ -183,7 +194,9 @@ def _cover_sample(width: int):
         length = np.diff(offsets)
         place = np.arange(len(data)) - np.repeat(offsets[:-1], length)
         at = np.flatnonzero(marked[place % period] & (place + shared <= np.repeat(length, length)))
-        return _entries(Fingerprints(data), at, shared)
+        entries = np.empty(len(at), dtype=SAMPLED)
+        entries["key"], entries["at"] = Fingerprints(data).spans(at, at + shared), at
+        return entries
 
     return choose, period
 
@@ -195,8 +208,14 @@ def _candidates(width: int, part: int, passes: int):
         where = [np.flatnonzero(_inside(np.frombuffer(r, dtype=np.int64).reshape(-1, 2), max(0, b - a - width + 1))) + a
                  for r, a, b in zip(ranges, offsets[:-1], offsets[1:], strict=True)]
         at, prints = np.concatenate(where), Fingerprints(data)
-        entries = _entries(prints, at, width)
-        return entries[entries["key"] % np.uint64(passes) == part]
+        key = prints.spans(at, at + width)
+        own = key % np.uint64(passes) == part
+        at = at[own]
+        entries = np.empty(len(at), dtype=SUFFIX)
+        entries["key"], entries["at"] = key[own], at
+        middle = at + width // 2
+        entries["check"] = (prints.spans(at, middle) * np.uint64(3) + prints.spans(middle, at + width)) >> np.uint64(32)
+        return entries
 
     return choose
 
@@ -236,7 +255,7 @@ def repeated_passages(documents: DataFrame, *, id_column: str = "doc_id", text_c
     size = long_enough.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 48
     choose, period = _cover_sample(width)
-    near, near_path = _repeats(long_enough, choose, buckets, period - 1, 1, "cover")
+    near, near_path = _repeats(long_enough, choose, SAMPLED, buckets, period - 1, 1, "cover")
     free_shuffles(spark)
     near = near.groupBy("key").agg(F.max("ranges").alias("ranges"))  # copies of a row have equal ranges
     held, _ = store(long_enough.join(near, "key"), "held")
@@ -244,7 +263,7 @@ def repeated_passages(documents: DataFrame, *, id_column: str = "doc_id", text_c
     free_shuffles(spark)
     found = None
     for part in range(passes):
-        ranges, _ = _repeats(held, _candidates(width, part, passes), buckets, 0, width, "repeats")
+        ranges, _ = _repeats(held, _candidates(width, part, passes), SUFFIX, buckets, 0, width, "repeats")
         free_shuffles(spark)
         found = ranges if found is None else found.unionByName(ranges)
     return held.select("key", "text").dropDuplicates(["key"]), found
