@@ -23,19 +23,21 @@ from demandlens.session import ship_library
 SIZES = (4, 5, 6)
 SLOT_BITS = 20
 TRAINING_ROWS = 12_000
+BLOCK = 1 << 18
 
 
 def grams(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """The distinct n-gram slots of each text; only those that ``wanted`` marks, if given."""
-    for _, data, offsets in text_blocks(column):
+    for _, data, offsets in text_blocks(column, BLOCK):
         prints = Fingerprints(LOWER[data])
+        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         slots, texts = [], []
         for size in SIZES:
             if len(data) < size:
                 continue
             slot = (prints.windows(0, len(data) - size + 1, size) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
             at = np.flatnonzero(wanted[slot]) if wanted is not None else np.arange(len(slot))
-            text = np.searchsorted(offsets, at, side="right") - 1
+            text = owner[at]
             inside = at + size <= offsets[text + 1]
             slots.append(slot[at[inside]])
             texts.append(text[inside])
@@ -79,21 +81,28 @@ def fit(texts: pa.Array, labels: np.ndarray, *, least_texts: int = 5, least_rati
     slots = np.flatnonzero(keep)
     place = np.zeros(1 << SLOT_BITS, dtype=np.int64)
     place[slots] = np.arange(len(slots))
-    own = [place[g] for g in grams(texts, keep)]
+    own = [place[g].astype(np.int32) for g in grams(texts, keep)]
+    sizes = np.array([len(o) for o in own])
     feature = np.concatenate(own)
-    row = np.repeat(np.arange(n), [len(o) for o in own])
-    value = ratio[slots][feature]
+    # the same presences a second time, ordered by feature, so that both sums run over neighbours
+    row = np.repeat(np.arange(n, dtype=np.int32), sizes)[np.argsort(feature, kind="stable")]
+    some = np.flatnonzero(sizes)
+    by_text = (np.cumsum(sizes) - sizes)[some]
+    held = np.bincount(feature, minlength=len(slots))
+    by_feature = np.cumsum(held) - held
+    ratio = ratio[slots]
     # Adagrad on the mean logistic loss with an L2 penalty
     weight, bias, seen, seen_bias = np.zeros(len(slots)), prior, np.full(len(slots), 1e-8), 1e-8
-    for _ in range(passes):
-        margin = np.bincount(row, value * weight[feature], minlength=n) + bias
+    for _ in range(passes if len(slots) else 0):
+        margin = np.full(n, bias)
+        margin[some] += np.add.reduceat((weight * ratio)[feature], by_text)
         error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - labels
-        slope = np.bincount(feature, value * error[row], minlength=len(slots)) / n + penalty * weight / n
+        slope = ratio * np.add.reduceat(error[row], by_feature) / n + penalty * weight / n
         seen += slope * slope
         weight -= 0.05 * slope / np.sqrt(seen)
         seen_bias += error.mean() ** 2
         bias -= 0.05 * error.mean() / np.sqrt(seen_bias)
-    return NgramClassifier(slots, weight * ratio[slots], float(bias))
+    return NgramClassifier(slots, weight * ratio, float(bias))
 
 
 def train(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
