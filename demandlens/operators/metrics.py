@@ -170,8 +170,8 @@ def adjusted_rand_index(df: DataFrame, a: str, b: str) -> DataFrame:
     index = cells.agg(F.sum(pairs(F.col("n_ij"))).alias("index"), F.sum("n_ij").alias("n"))
     sum_a = rows.agg(F.sum(pairs(F.col("m")))).scalar()
     sum_b = cols.agg(F.sum(pairs(F.col("m")))).scalar()
-    expected = sum_a * sum_b / pairs(F.col("n"))
+    expected = F.try_divide(sum_a * sum_b, pairs(F.col("n")))  # null with a single member
     maximum = (sum_a + sum_b) / 2.0
-    ari = F.when(maximum == expected, F.lit(1.0)).otherwise(
+    ari = F.when(expected.isNull() | (maximum == expected), F.lit(1.0)).otherwise(
         (F.col("index") - expected) / (maximum - expected))
     return index.select(ari.alias("ari"))

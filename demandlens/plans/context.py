@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators import requests as rq
 from demandlens.operators import timeseries as ts
-from demandlens.session import table_path
+from demandlens.session import input_state, table_path
 from demandlens.sources import tables, weather
 from demandlens.sources.materialize import materialize
 
@@ -28,10 +28,16 @@ class AnalysisData:
         self.spark = spark
         self.data_dir = data_dir
         self.snow_group = snow_group
+        self.state = input_state(spark, data_dir)
         self.memo: dict[str, object] = {}
 
     def path(self, name: str, *params: object) -> str:
-        return table_path(self.spark, self.data_dir, name, *params)
+        """Folder of a table derived from the input files as they are now."""
+        return table_path(self.spark, self.data_dir, name, self.state, *params)
+
+    def lasting_path(self, name: str) -> str:
+        """Folder that stays the same as input files are added, for streams that resume."""
+        return table_path(self.spark, self.data_dir, name)
 
     # raw inputs -----------------------------------------------------------
     @property
@@ -97,8 +103,8 @@ _CACHE: dict[tuple[int, str], AnalysisData] = {}
 
 
 def analysis_data(spark: SparkSession, data_dir: str) -> AnalysisData:
-    """One ``AnalysisData`` per session and folder, so queries share built tables."""
+    """One ``AnalysisData`` per session and folder, so queries share built tables until the files change."""
     key = (id(spark.sparkContext), data_dir.rstrip("/"))
-    if key not in _CACHE:
+    if key not in _CACHE or _CACHE[key].state != input_state(spark, data_dir):
         _CACHE[key] = AnalysisData(spark, data_dir)
     return _CACHE[key]

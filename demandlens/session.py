@@ -78,6 +78,18 @@ def table_path(spark: SparkSession, data_dir: str, name: str, *params: object) -
     return f"{workspace_root(spark)}/demandlens/{name}-{fingerprint(source, library_digest(), *params)}"
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the names, sizes and change times of all files below ``data_dir``."""
+    fs, folder = _fs(spark, data_dir)
+    if not fs.exists(folder):
+        return ""
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return fingerprint(*sorted(found))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

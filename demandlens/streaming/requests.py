@@ -39,12 +39,11 @@ class StreamPaths:
     output: str
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str = "service_requests*") -> DataFrame:
-    """The request table as a file stream with the declared request schema."""
+def request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The request table, one file or a folder of part files, as a stream with the declared schema."""
     return (spark.readStream.schema(REQUEST_SCHEMA)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", 64)
-            .parquet(folder))
+            .parquet(f"{folder}/service_requests.parquet*"))
 
 
 def _prefer_rocksdb(spark: SparkSession) -> None:
