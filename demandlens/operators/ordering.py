@@ -2,8 +2,8 @@
 
 Ranks and running totals over a whole table are the one place where Spark's
 window functions fall back to one partition.  Here the rows are first combined
-per distinct value (a map-side aggregate), the distinct values are range
-partitioned, running totals are taken inside each range, and each range gets
+per distinct value (a map-side aggregate), the distinct values are dealt
+into ranges, running totals are taken inside each range, and each range gets
 the total of all earlier ranges as a broadcast offset (one row per partition).
 Equal values always land in the same range, so ties are never split.
 """
@@ -43,8 +43,11 @@ def cumulative_by_value(
             *partition_cols, key, *value_cols,
             *[F.sum(c).over(w).alias(f"cum_{c}") for c in value_cols],
         )
+    # The ranges are fixed as literals first, so both branches below agree however they are run.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = agg.repartitionByRange(parts, order).withColumn("_range", F.spark_partition_id())
+    cuts = agg.agg(F.percentile_approx(key, [k / parts for k in range(1, parts)] or [0.5])).first()[0] or []
+    above = sum(((F.col(key) > cut).cast("int") for cut in sorted(set(cuts))), F.lit(0))
+    ranged = agg.withColumn("_range", -above if descending else above)
     local_w = Window.partitionBy("_range").orderBy(order).rowsBetween(_UNBOUNDED, 0)
     local = ranged.select(
         "_range", key, *value_cols,

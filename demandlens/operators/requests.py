@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SNOW_WINDOW = ("2018-01-01 00:00:00", "2025-12-31 00:00:00")
@@ -153,7 +153,58 @@ def community_counts(requests: DataFrame, dimension: str,
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def open_backlog(requests: DataFrame, first: str = "2018-01-01", last: str = "2025-12-31") -> DataFrame:
+    """Valid requests opened, closed and still open per agency and day, quiet days included.
+
+    A request that closes before it opens closes on its opening date.  Requests are
+    summed per agency and day before any ordering, so the running totals go over a
+    table bounded by agencies and calendar days.
+    """
+    rows = distinct_requests(valid_requests(requests).select(
+        "service_request_id", "requested_date", "closed_date",
+        F.coalesce("agency_responsible", F.lit("MISSING")).alias("agency_responsible")))
+    opened = F.to_date("requested_date")
+    closed = F.when(F.col("closed_date").isNotNull(), F.greatest(F.to_date("closed_date"), opened))
+
+    def event(day: Column, is_opening: int) -> Column:
+        return F.struct(day.alias("date"), F.lit(is_opening).alias("opened"), F.lit(1 - is_opening).alias("closed"))
+
+    events = rows.select("agency_responsible", F.explode(F.array(event(opened, 1), event(closed, 0))).alias("e")).select(
+        "agency_responsible", "e.*").filter("date IS NOT NULL")
+    daily = events.groupBy("agency_responsible", "date").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    quiet = daily.select("agency_responsible").distinct().select(
+        "agency_responsible", days.alias("date"), F.lit(0).alias("opened"), F.lit(0).alias("closed"))
+    daily = daily.unionByName(quiet).groupBy("agency_responsible", "date").agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    so_far = Window.partitionBy("agency_responsible").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("date", "agency_responsible", "opened", "closed",
+                        F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_at_end")).filter(
+        F.col("date").between(first, last))
+
+
 # Reference SQL (DuckDB) over the landed tables, used by the tests.
+OPEN_BACKLOG_SQL = """
+WITH r AS (
+  SELECT DISTINCT service_request_id, coalesce(agency_responsible, 'MISSING') AS agency_responsible,
+         requested_date::DATE AS opens,
+         CASE WHEN closed_date IS NOT NULL THEN greatest(closed_date::DATE, requested_date::DATE) END AS closes
+  FROM service_requests
+  WHERE status_description IS NOT NULL
+    AND NOT starts_with(status_description, 'Duplicate')
+    AND status_description <> 'TO BE DELETED'
+), d AS (
+  SELECT unnest(generate_series(DATE '2018-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS date
+), a AS (SELECT DISTINCT agency_responsible FROM r)
+SELECT d.date, a.agency_responsible,
+       count(*) FILTER (WHERE r.opens = d.date)::BIGINT AS opened,
+       count(*) FILTER (WHERE r.closes = d.date)::BIGINT AS closed,
+       count(r.opens) FILTER (WHERE r.closes IS NULL OR r.closes > d.date)::BIGINT AS open_at_end
+FROM d CROSS JOIN a
+LEFT JOIN r ON r.agency_responsible = a.agency_responsible AND r.opens <= d.date
+GROUP BY ALL
+"""
+
 VALID_REQUESTS_SQL = """
 SELECT service_request_id, requested_date, status_description, service_name
 FROM service_requests

@@ -23,6 +23,10 @@ TEST_YEAR = 2025
 
 
 # request extracts ------------------------------------------------------------
+def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rq.open_backlog(analysis_data(spark, data_dir).requests)
+
+
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = analysis_data(spark, data_dir)
     return rq.valid_requests(data.requests).select(
