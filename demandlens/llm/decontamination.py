@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandlens.llm.textarrays import ALPHANUMERIC, mix, shingle_codes, text_blocks, word_codes
+from demandlens.llm.textarrays import ALPHANUMERIC, mix, text_blocks, word_codes
 from demandlens.session import ship_library
 
 WINDOW = 13
