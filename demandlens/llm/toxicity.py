@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from demandlens.llm.textarrays import LOWER, Fingerprints, text_blocks
 from demandlens.session import ship_library
 
-SIZES = (4, 5, 6)
-SLOT_BITS = 20
+# bytes; the longest reach from the blank before a word into its stem
+SIZES = (4, 6, 8)
+SLOT_BITS = 22
 TRAINING_ROWS = 12_000
 BLOCK = 1 << 18
 
@@ -65,23 +66,23 @@ class NgramClassifier:
         return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, *, least_texts: int = 5, least_ratio: float = 1.5,
-        penalty: float = 1.0, passes: int = 300) -> NgramClassifier:
+def fit(texts: pa.Array, labels: np.ndarray, *, least_texts: int = 5, least_ratio: float = 2.0,
+        penalty: float = 0.3, passes: int = 300) -> NgramClassifier:
     """Fit on labelled texts.  Without examples of both classes the score is the smoothed share of label 1."""
     labels = np.asarray(labels, dtype=np.float64)
     ones, n = labels.sum(), len(labels)
     prior = float(np.log((ones + 1) / (n - ones + 1)))
     if ones in (0, n):
         return NgramClassifier(np.zeros(0, np.int64), np.zeros(0), prior)
-    counts = np.zeros((2, 1 << SLOT_BITS))
+    counts = np.zeros((2, 1 << SLOT_BITS), dtype=np.float32)
     for own, label in zip(grams(texts), labels, strict=True):
         counts[int(label), own] += 1
     ratio = np.log((counts[1] + 1) / (ones + 2)) - np.log((counts[0] + 1) / (n - ones + 2))
     keep = (counts.sum(axis=0) >= least_texts) & (np.abs(ratio) >= least_ratio)
     slots = np.flatnonzero(keep)
-    place = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    place = np.zeros(1 << SLOT_BITS, dtype=np.int32)
     place[slots] = np.arange(len(slots))
-    own = [place[g].astype(np.int32) for g in grams(texts, keep)]
+    own = [place[g] for g in grams(texts, keep)]
     sizes = np.array([len(o) for o in own])
     feature = np.concatenate(own)
     # the same presences a second time, ordered by feature, so that both sums run over neighbours
@@ -90,7 +91,7 @@ def fit(texts: pa.Array, labels: np.ndarray, *, least_texts: int = 5, least_rati
     by_text = (np.cumsum(sizes) - sizes)[some]
     held = np.bincount(feature, minlength=len(slots))
     by_feature = np.cumsum(held) - held
-    ratio = ratio[slots]
+    ratio = ratio[slots].astype(np.float64)
     # Adagrad on the mean logistic loss with an L2 penalty
     weight, bias, seen, seen_bias = np.zeros(len(slots)), prior, np.full(len(slots), 1e-8), 1e-8
     for _ in range(passes if len(slots) else 0):
