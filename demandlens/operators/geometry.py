@@ -75,7 +75,7 @@ def label_distance_sums(points: DataFrame, n_labelings: int, key: str = "comm_co
 
     def block_pair(lhs: pd.DataFrame, rhs: pd.DataFrame) -> pd.DataFrame:
         if lhs.empty or rhs.empty:
-            return pd.DataFrame({f.name: [] for f in schema.fields})
+            return pd.DataFrame()
         x = np.stack(lhs["features"].to_numpy()).astype(float)
         y = np.stack(rhs["r_features"].to_numpy()).astype(float)
         d2 = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2.0 * x @ y.T

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from demandlens.session import ship_library
 
-MAX_ITER = 300
+MAX_PASSES = 300
 CHUNK = 512
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -116,14 +116,16 @@ def _seed_centres(points: DataFrame, ks: np.ndarray, d: int) -> np.ndarray:
         for row in picks:
             centers[row["run"], step] = np.asarray(row["features"])
             chosen[row["run"], step] = True
-    return centers
+    # with fewer distinct points than k, spare centres repeat the first one and stay empty
+    return np.where(chosen[:, :, None], centers, centers[:, :1])
 
 
 def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
-             max_iter: int = MAX_ITER) -> RunSet:
+             max_passes: int = MAX_PASSES) -> RunSet:
     """Run ``restarts`` seeded k-means fits for every k in ``ks``, all in the same passes.
 
-    ``points`` has ``comm_code`` and ``features`` (array<double>).
+    ``points`` has ``comm_code`` and ``features`` (array<double>).  A run leaves the passes
+    once no point changes cluster; one that never settles keeps an infinite inertia.
     """
     spark = points.sparkSession
     ship_library(spark)
@@ -144,15 +146,15 @@ def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
     zero = F.array_repeat(F.lit(0.0), d)
     inertia = np.full(runs, np.inf)
     counts = np.zeros((runs, kmax), dtype=np.int64)
-    done = np.zeros(runs, dtype=bool)
-    previous_counts = np.full((runs, kmax), -1, dtype=np.int64)
-    previous_signature = np.zeros((runs, kmax), dtype=np.int64)
+    signatures = np.full((runs, kmax), -1, dtype=np.int64)
+    live = np.arange(runs)
     iteration = 0
-    for iteration in range(1, max_iter + 1):
-        bc = spark.sparkContext.broadcast(centers)
+    while len(live) and iteration < max_passes:
+        iteration += 1
+        bc = spark.sparkContext.broadcast((centers[live], valid[live]))
 
         def step(it, bc=bc):
-            cen = bc.value
+            cen, ok = bc.value
             sums = np.zeros_like(cen)
             cnt = np.zeros(cen.shape[:2], dtype=np.int64)
             sse = np.zeros(cen.shape[:2])
@@ -160,7 +162,7 @@ def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
             runs_, kmax_, d_ = cen.shape
             flat_sums = sums.reshape(runs_ * kmax_, d_)
             for x, h in _batches(it):
-                idx, d2 = _nearest(x, cen, valid)
+                idx, d2 = _nearest(x, cen, ok)
                 cell = (idx + np.arange(runs_)[None, :] * kmax_).reshape(-1)
                 # membership signature: exact integer sum of 20-bit point hashes per cluster
                 tag = np.repeat((h >> np.uint64(44)).astype(np.float64), runs_)
@@ -186,33 +188,33 @@ def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
                         lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("sums"),
         ).collect()
         bc.unpersist()
-        new = centers.copy()
-        counts = np.zeros((runs, kmax), dtype=np.int64)
-        signature = np.zeros((runs, kmax), dtype=np.int64)
-        inertia = np.zeros(runs)
+        new_counts = np.zeros((len(live), kmax), dtype=np.int64)
+        new_signatures = np.zeros((len(live), kmax), dtype=np.int64)
+        squares = np.zeros(len(live))
         for row in reduced:
             r, c = row["run"], row["cluster"]
-            counts[r, c] = row["count"]
-            signature[r, c] = row["members"]
-            inertia[r] += row["sse"]
-            new[r, c] = np.asarray(row["sums"]) / row["count"]
-        # a run has converged when no point changed cluster: then its centres are the means
+            new_counts[r, c] = row["count"]
+            new_signatures[r, c] = row["members"]
+            squares[r] += row["sse"]
+            centers[live[r], c] = np.asarray(row["sums"]) / row["count"]
+        # a run has settled when no point changed cluster: then its centres are the means
         # of the assignment that produced them
-        done = ((counts == previous_counts) & (signature == previous_signature)).all(axis=1)
-        previous_counts, previous_signature = counts, signature
-        centers = new
-        if done.all():
-            break
+        settled = ((new_counts == counts[live]) & (new_signatures == signatures[live])).all(axis=1)
+        counts[live], signatures[live] = new_counts, new_signatures
+        inertia[live[settled]] = squares[settled]
+        live = live[~settled]
     staged.unpersist()
     nonempty = ((counts > 0) | ~valid).all(axis=1)
     return RunSet(run_k, centers, inertia, nonempty, iteration)
 
 
 def best_runs(result: RunSet) -> dict[int, np.ndarray]:
-    """Lowest-inertia run per k among runs without an empty cluster (else among all)."""
+    """Lowest-inertia settled run per k among runs without an empty cluster (else among all)."""
     out = {}
     for k in np.unique(result.ks):
-        idx = np.nonzero(result.ks == k)[0]
+        idx = np.nonzero((result.ks == k) & np.isfinite(result.inertia))[0]
+        if not len(idx):
+            raise RuntimeError(f"no k-means run settled for k = {k} in {result.iterations} passes")
         good = idx[result.nonempty[idx]]
         pool = good if len(good) else idx
         best = pool[np.argmin(result.inertia[pool])]
@@ -256,7 +258,12 @@ def assign(points: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
 
 
 def kmeans(points: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> DataFrame:
-    """Best-of-restarts k-means labels for every k: (comm_code, k, cluster)."""
+    """Best-of-restarts k-means labels for every k: (comm_code, k, cluster).
+
+    With fewer distinct points than k each has a cluster of its own; without points there are no rows.
+    """
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame([], "comm_code string, k int, cluster int")
     return assign(points, best_runs(fit_runs(points, ks, restarts, seed)))
 
 

@@ -431,8 +431,9 @@ def closure_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closure_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = closure_logistic(spark, data_dir).orderBy(F.desc("coefficient_for_slow"), "feature")
-    return overwrite_table(spark, table, analysis_data(spark, data_dir).path("closure_odds_ratios"))
+    written = overwrite_table(spark, closure_logistic(spark, data_dir),
+                              analysis_data(spark, data_dir).path("closure_odds_ratios"))
+    return written.orderBy(F.desc("coefficient_for_slow"), "feature")
 
 
 def closure_intercept(spark: SparkSession, data_dir: str) -> float:

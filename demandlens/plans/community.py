@@ -16,7 +16,13 @@ from demandlens.operators import kmeans as kmn
 from demandlens.operators import ward
 from demandlens.operators import metrics as mt
 from demandlens.operators import profiles as pf
-from demandlens.operators.requests import COMMUNITY_AGENCY_COUNTS_SQL, COMMUNITY_SERVICE_COUNTS_SQL
+from demandlens.operators.requests import (
+    COMMUNITY_AGENCY_COUNTS_SQL,
+    COMMUNITY_SERVICE_COUNTS_SQL,
+    COMMUNITY_YEARS,
+    in_window,
+    valid_requests,
+)
 from demandlens.plans.context import analysis_data
 from demandlens.sources.materialize import materialize, overwrite_table
 
@@ -125,7 +131,7 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _label_ids(pf.dominant_category(_shares(spark, data_dir), "agency_responsible"))
     labelled = points.join(labels, "comm_code").select(
         "comm_code", "features", F.array(F.col("label_id")).alias("labels"))
-    return geo.silhouette_by_labeling(labelled, 1).select("silhouette")
+    return geo.silhouette_by_labeling(labelled, 1).agg(F.max("silhouette").alias("silhouette"))
 
 
 def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +143,14 @@ def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_community_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct communities per year and service (HyperLogLog++, 2% target error)."""
-    services, _ = _counts(spark, data_dir)
-    return services.groupBy("year", "service_name").agg(
+    """Approximate distinct communities per year and service (HyperLogLog++, 2% target error).
+
+    Repeated requests do not change the sketch, so the landed rows need no de-duplication.
+    """
+    first, last = COMMUNITY_YEARS
+    rows = valid_requests(analysis_data(spark, data_dir).requests).filter(
+        F.col("comm_code").isNotNull() & in_window(f"{first}-01-01 00:00:00", f"{last}-12-31 23:59:59"))
+    return rows.groupBy(F.year("requested_date").alias("year"), "service_name").agg(
         F.approx_count_distinct("comm_code", rsd=0.02).cast("bigint").alias("communities"))
 
 
@@ -167,7 +178,11 @@ def _labels_wide(labels: DataFrame, ks: list[int]) -> DataFrame:
 
 
 class Sweep:
-    """k-means labels for every usable k, with the k table and the chosen k."""
+    """k-means labels for every usable k, with the k table and the chosen k.
+
+    With fewer than three communities no k can be compared: the k table is empty and all
+    communities form cluster 1.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         data = analysis_data(spark, data_dir)
@@ -175,10 +190,11 @@ class Sweep:
                                   data.path("community_points", pf.FULL_WINDOW))
         self.n = self.points.count()
         self.ks = kmn.usable_ks(K_RANGE, self.n)
-        labels = kmn.kmeans(self.points, self.ks, RESTARTS, SEED)
+        fitted = self.ks or [1]
+        labels = kmn.kmeans(self.points, fitted, RESTARTS, SEED)
         self.labels = materialize(spark, labels, data.path("community_labels", self.ks, RESTARTS, SEED))
         wide = self.points.join(_labels_wide(self.labels, self.ks), "comm_code")
-        sil = geo.silhouette_by_labeling(wide, len(self.ks))
+        sil = geo.silhouette_by_labeling(wide, len(fitted))
         ks_frame = spark.createDataFrame([(i, k) for i, k in enumerate(self.ks)], "labeling int, k int")
         smallest = self.labels.groupBy("k", "cluster").count().groupBy("k").agg(
             F.min("count").alias("smallest_cluster"))
@@ -188,7 +204,7 @@ class Sweep:
         best = self.k_table.orderBy(
             F.desc(F.col("smallest_cluster") >= MIN_CLUSTER), F.desc_nulls_last("silhouette"),
             F.desc("smallest_cluster"), F.asc("k")).first()
-        self.chosen = best["k"] if best is not None else None
+        self.chosen = best["k"] if best is not None else 1
 
     def assignments(self, k: int | None = None) -> DataFrame:
         k = self.chosen if k is None else k
@@ -307,7 +323,7 @@ def temporal_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         early = early.join(shared, "feature", "left_semi")
         late = late.join(shared, "feature", "left_semi")
         n = common.count()
-        if sw.chosen is None or n <= sw.chosen:
+        if n <= sw.chosen:
             return spark.createDataFrame([(sw.chosen, None)], "k int, temporal_ari double")
         a = kmn.kmeans(scaled_points(early), [sw.chosen], RESTARTS, SEED).select("comm_code", "cluster")
         b = kmn.kmeans(scaled_points(late), [sw.chosen], RESTARTS, SEED).select("comm_code", "cluster")
@@ -323,8 +339,8 @@ def sampled_silhouette(spark: SparkSession, data_dir: str, points: int = SAMPLE_
     sample = sw.points.sample(fraction=fraction, seed=SEED).join(
         sw.assignments().select("comm_code", F.array("cluster").alias("labels")), "comm_code")
     sil = geo.silhouette_by_labeling(sample, 1)
-    return sil.select(F.lit(sw.chosen).cast("int").alias("k"),
-                      F.lit(fraction).alias("sample_fraction"), "silhouette")
+    return sil.agg(F.max("silhouette").alias("silhouette")).select(
+        F.lit(sw.chosen).cast("int").alias("k"), F.lit(fraction).alias("sample_fraction"), "silhouette")
 
 
 def community_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ TRAIN_LAST_YEAR = 2023
 VALIDATION_YEAR = 2024
 TEST_YEAR = 2025
 SPARK_MAX_DEPTH = 30
+TRAINING_PARTITIONS = 4
+SPLIT_BINS = 64
 
 ALPHAS = (0.001, 0.01, 0.1, 1.0)
 FOREST_TREES = 350
@@ -84,8 +86,9 @@ def splits(spark: SparkSession, data_dir: str) -> Splits:
             array_to_vector(scaled).alias("scaled_features"),
             *[F.col(c).cast("double").alias(f"raw__{c}") for c in FULL],
         )
-        # the table is bounded by the calendar; a few partitions let tree fits share the cores
-        width = min(4, spark.sparkContext.defaultParallelism)
+        # the table is bounded by the calendar; bootstraps are drawn per partition, so a fixed
+        # number of them gives the same forest on any number of cores
+        width = TRAINING_PARTITIONS
         parts = [vectors.filter(cond).repartition(width).cache() for cond in (
             F.col("year") <= TRAIN_LAST_YEAR, F.col("year") == VALIDATION_YEAR, F.col("year") == TEST_YEAR)]
         return Splits(parts[0], parts[1], parts[2], scaler, width)
@@ -134,7 +137,7 @@ def forecast(spark: SparkSession, data_dir: str) -> ForecastResults:
             glr, [{"regParam": a / train_mean} for a in ALPHAS], scaled[0], scaled[1], _mae, False)
         poisson.params = {"alpha": ALPHAS[poisson.index]}
         forest_est = RandomForestRegressor(numTrees=FOREST_TREES, featureSubsetStrategy="all",
-                                           seed=SEED, maxBins=32, maxMemoryInMB=md.TREE_MEMORY_MB,
+                                           seed=SEED, maxBins=SPLIT_BINS, maxMemoryInMB=md.TREE_MEMORY_MB,
                                            cacheNodeIds=True, checkpointInterval=10)
         grid = [(d, leaf) for d in FOREST_DEPTHS for leaf in FOREST_LEAVES]
         forest = md.holdout_search(
@@ -317,7 +320,7 @@ def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResul
                 f"logistic{suffix}", lsearch, sc[1], sc[2], C_GRID[lsearch.index], None, None)
             forest = RandomForestClassifier(labelCol="high_demand", weightCol="class_weight",
                                             numTrees=CLASSIFIER_TREES, featureSubsetStrategy="sqrt",
-                                            seed=SEED, maxBins=32, maxMemoryInMB=md.TREE_MEMORY_MB,
+                                            seed=SEED, maxBins=SPLIT_BINS, maxMemoryInMB=md.TREE_MEMORY_MB,
                                             cacheNodeIds=True, checkpointInterval=10)
             grid = [(d, leaf) for d in CLASSIFIER_DEPTHS for leaf in CLASSIFIER_LEAVES]
             fsearch = md.holdout_search(
@@ -336,7 +339,12 @@ def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResul
 
 
 def high_demand_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of both families on both feature sets; writes the forest's importances.
+
+    Classes are balanced by weights over all training days, not anew for each tree.
+    """
     results = classifiers(spark, data_dir)
+    impurity_importance(spark, data_dir)
     order = ["logistic", "random_forest", "logistic_weather", "random_forest_weather"]
     out = results[order[0]].metrics
     for name in order[1:]:
@@ -369,9 +377,9 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised impurity-decrease importances of the all-feature high-demand forest."""
     model = classifiers(spark, data_dir)["random_forest"].search.model
     rows = [(f, float(v)) for f, v in zip(FULL, model.featureImportances.toArray())]
-    table = spark.createDataFrame(rows, "feature string, importance double").orderBy(
-        F.desc("importance"), "feature")
-    return overwrite_table(spark, table, analysis_data(spark, data_dir).path("impurity_importance"))
+    table = spark.createDataFrame(rows, "feature string, importance double")
+    written = overwrite_table(spark, table, analysis_data(spark, data_dir).path("impurity_importance"))
+    return written.orderBy(F.desc("importance"), "feature")
 
 
 # exact tables ------------------------------------------------------------------------

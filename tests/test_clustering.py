@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from demandlens.operators import kmeans as kmn
 from demandlens.operators import metrics as mt
 from demandlens.operators import ward
+from demandlens.plans import community
 
 
 def _points(spark, seed=7, groups=3, per=10, spread=0.3):
@@ -74,3 +77,45 @@ def test_ward_matches_direct_agglomeration(spark):
         lab = np.array([got[r["comm_code"]] for r in rows])
         pairs_same = (lab[:, None] == lab[None, :]) == (expected[:, None] == expected[None, :])
         assert pairs_same.all()
+
+
+def test_kmeans_with_few_points(spark):
+    pts = spark.createDataFrame([("a", [0.0, 1.0]), ("b", [2.0, 1.0]), ("c", [2.0, 1.0])],
+                                "comm_code string, features array<double>")
+    labels = {r["comm_code"]: r["cluster"] for r in kmn.kmeans(pts, [3], restarts=3, seed=1).collect()}
+    assert labels == {"a": 1, "b": 2, "c": 2}
+    assert kmn.kmeans(pts.limit(0), [2, 3], restarts=3, seed=1).collect() == []
+
+
+def test_ward_breaks_ties_alike_in_all_block_sizes(spark):
+    grid = [(f"p{x}{y}", [float(x), float(y)]) for x in range(4) for y in range(3)]
+    pts = spark.createDataFrame(grid, "comm_code string, features array<double>")
+    cuts = [sorted(map(tuple, ward.ward_labels(pts, 4, block_size=b).collect())) for b in (4, 2048)]
+    assert cuts[0] == cuts[1]
+
+
+@pytest.mark.parametrize("codes", [[], ["AAAA"]], ids=len)
+def test_community_queries_with_few_communities(spark, sf_tiny, tmp_path, codes):
+    """Invented requests: each given community asks often enough in every year to be profiled."""
+    requests = spark.read.parquet(f"{sf_tiny}/service_requests.parquet")
+    made = spark.range(5 * 400).select(
+        F.explode(F.array(*[F.lit(c) for c in codes]).cast("array<string>")).alias("comm_code"), "id").select(
+        F.concat("comm_code", F.col("id").cast("string")).alias("service_request_id"),
+        F.make_timestamp_ntz((2021 + F.col("id") % 5).cast("int"), *[F.lit(v) for v in (3, 4, 5, 6, 7)]).alias("requested_date"),
+        F.lit("Closed").alias("status_description"), F.col("comm_code").alias("comm_name"), "comm_code",
+        F.concat(F.lit("Service "), (F.xxhash64("id", "comm_code") % 3).cast("string")).alias("service_name"),
+        F.lit("AA - Agency").alias("agency_responsible"))
+    rows = requests.limit(0).unionByName(made, allowMissingColumns=True)
+    rows.write.parquet(f"{tmp_path}/service_requests.parquet")
+    folder = str(tmp_path)
+    if not codes:
+        requests.filter("comm_code IS NOT NULL AND status_description = 'Closed' AND year(requested_date) = 2022").limit(50).write.mode("append").parquet(f"{tmp_path}/service_requests.parquet")
+    assigned = community.community_analysis(spark, folder).orderBy("comm_code").collect()
+    assert [r["comm_code"] for r in assigned] == codes
+    assert len(community.k_sweep(spark, folder).collect()) == len(community.select_k(spark, folder).collect()) == 0
+    assert len(community.cluster_profiles(spark, folder).collect()) == len({r["cluster"] for r in assigned})
+    assert len(community.kmeans_assignments(spark, folder).collect()) == len(codes)
+    assert [r[0] for r in community.silhouette(spark, folder).collect()] == [None]
+    for query in (community.sampled_silhouette, community.ward_agreement, community.composition_stability,
+                  community.temporal_stability, community.adjusted_rand_index):
+        assert len(query(spark, folder).collect()) == 1
