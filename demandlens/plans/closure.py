@@ -323,6 +323,7 @@ NUMERIC = ("month", "day_of_week")
 
 @dataclass
 class ClosureModels:
+    scaler: md.Standardizer
     design: PipelineModel
     feature_names: list[str]
     logistic: LogisticRegressionModel
@@ -331,6 +332,11 @@ class ClosureModels:
     thresholds: dict[str, float]
     train: DataFrame
 
+    def score_logistic(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the logistic model's probability of a slow closure, to filled and collapsed rows."""
+        encoded = self.design.transform(_with_numeric(rows, self.scaler))
+        return md.positive_probability(self.logistic.transform(encoded))
+
 
 def _design_pipeline(train: DataFrame) -> tuple[PipelineModel, list[str]]:
     """One-hot categories (training levels, unseen all zero), scaled month and weekday, a constant.
@@ -416,7 +422,7 @@ def closure_models(spark: SparkSession, data_dir: str) -> ClosureModels:
     schema = ("model string, roc_auc double, pr_auc double, brier double, precision double, recall double, "
               "f1 double, balanced_accuracy double, threshold double, C double, max_depth int")
     metrics = spark.createDataFrame(frames, schema)
-    result = ClosureModels(design, names, logistic_model, tree_search, metrics, thresholds, train)
+    result = ClosureModels(scaler, design, names, logistic_model, tree_search, metrics, thresholds, train)
     data.memo["closure_models"] = result
     return result
 

@@ -113,6 +113,20 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file; an existing one is an error."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
 _SHIPPED: set[int] = set()
 
 
