@@ -56,18 +56,18 @@ def test_open_requests(spark):
     assert found == {"a": (1, 0), "first": (1, 4)}
 
 
-def test_scores_add_up_from_the_coefficients(spark, sf_small):
-    scored = {r.service_request_id: r for r in scoring.score_new_requests(spark, sf_small).collect()}
-    requests = scoring.open_requests(incremental.merge_request_pages(spark, sf_small)).collect()
+def test_scores_add_up_from_the_coefficients(spark, sf_tiny):
+    scored = {r.service_request_id: r for r in scoring.score_new_requests(spark, sf_tiny).collect()}
+    requests = scoring.open_requests(incremental.merge_request_pages(spark, sf_tiny)).collect()
     assert requests and len(requests) == len(scored)
-    weight = {r.feature: r.coefficient_for_slow for r in closure.closure_logistic(spark, sf_small).collect()}
-    training = closure.weighted_rows(spark, sf_small).filter("split = 'train'")
+    weight = {r.feature: r.coefficient_for_slow for r in closure.closure_logistic(spark, sf_tiny).collect()}
+    training = closure.weighted_rows(spark, sf_tiny).filter("split = 'train'")
     scale = {c: training.agg(F.avg(c), F.stddev_pop(c)).first() for c in closure.NUMERIC}
-    threshold = closure.closure_models(spark, sf_small).thresholds["logistic"]
+    threshold = closure.closure_models(spark, sf_tiny).thresholds["logistic"]
     kept = {c: {r[0] for r in training.select(c).distinct().collect()} for c in ("service_name", "agency_responsible")}
     other = {"service_name": "OTHER_SERVICE", "agency_responsible": "OTHER_AGENCY"}
     for request in requests:
-        margin = closure.closure_intercept(spark, sf_small)
+        margin = closure.closure_intercept(spark, sf_tiny)
         for column in scoring.cat.CATEGORY_COLUMNS:
             level = request[column] if request[column] is not None else "MISSING"
             if column in kept and level not in kept[column]:
