@@ -41,9 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences in training order."""
+    """Binary token shards in the workspace, and the sequences they hold in training order."""
     vocabulary = token_output.RankedVocabulary.read(queries.tokenizer_file(queries.RANKS), queries.END_OF_TEXT)
-    return token_output.training_sequences(docs, vocabulary)
+    return token_output.training_shards(docs, vocabulary)[0]
 
 
 STAGES = [

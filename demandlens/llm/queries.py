@@ -99,6 +99,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token sequences in training order."""
+    """All documents as binary token shards in the workspace; returns the sequences those files hold."""
     vocabulary = token_output.RankedVocabulary.read(tokenizer_file(RANKS), END_OF_TEXT)
-    return token_output.training_sequences(table(spark, folder, "documents"), vocabulary)
+    return token_output.training_shards(table(spark, folder, "documents"), vocabulary)[0]

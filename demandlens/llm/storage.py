@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.session import delete_path, workspace_root
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing was written to yet."""
+    return f"{workspace_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+
+
 def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a new folder of its own; return the written table and its path."""
     spark = df.sparkSession
-    path = f"{workspace_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    path = new_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import store
+from demandlens.llm.storage import new_path, store
 from demandlens.llm.textarrays import grouped, mix
 from demandlens.session import ship_library
 
@@ -170,8 +170,48 @@ def write_shards(sequences: DataFrame, path: str) -> None:
     starts at ``k * (size + 1)``.
     """
     rows = sequences.sortWithinPartitions("shard", "slot").select("shard", _raw(F.col("tokens")).alias("value"))
-    rows.write.partitionBy("shard").option("lineSep", RECORD_END).text(path)
+    rows.write.partitionBy("shard").option("lineSep", RECORD_END).option("maxRecordsPerFile", 0).text(path)
 
 
 def _raw(data: Column) -> Column:
     return data.cast("string")
+
+
+def _shard_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").load(path)
+
+
+def read_shards(spark: SparkSession, path: str, *, size: int, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
+    """The records of the files that :func:`write_shards` wrote: ``shard``, ``slot`` and ``tokens`` of ``size`` bytes."""
+    stride = size + 1
+    shard = F.regexp_extract("path", "shard=([0-9]+)/[^/]*$", 1).cast("int")
+    places = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
+    # Bound to a variable, the content is copied out of its row once, not once a record.
+    records = F.flatten(F.transform(F.array("content"), lambda data: F.transform(places, lambda k: F.struct(
+        k.alias("place"), F.substring(data, k * stride + 1, F.lit(size)).alias("tokens")))))
+    return _shard_files(spark, path).select(shard.alias("shard"), F.inline(records)).select(
+        "shard", (F.col("shard").cast("long") * per_shard + F.col("place")).alias("slot"), "tokens")
+
+
+def training_shards(documents: DataFrame, vocabulary: RankedVocabulary, *, text_column: str = "text",
+                    length: int = LENGTH, per_shard: int = SHARD_SEQUENCES, key: int = 10) -> tuple[DataFrame, str]:
+    """Write all documents as binary shards to a new folder of the workspace.
+
+    Returns the sequences as read back from those files, with the columns of
+    :func:`training_sequences`, and the folder.  Raises if the files' size is not that
+    of the sequences made.
+    """
+    spark = documents.sparkSession
+    path = new_path(spark, "shards")
+    made = Observation()
+    filled = F.when(F.col("n_tokens") < length, F.struct("slot", "n_tokens"))  # the last sequence at most
+    sequences = training_sequences(documents, vocabulary, text_column=text_column, length=length, per_shard=per_shard, key=key)
+    write_shards(sequences.observe(made, F.count(F.lit(1)).alias("n"), F.max(filled).alias("filled")), path)
+    size, filled = length * vocabulary.dtype.itemsize, made.get["filled"]
+    written = _shard_files(spark, path).agg(F.sum("length")).first()[0] or 0
+    if written != made.get["n"] * (size + 1):
+        raise RuntimeError(f"{path} holds {written} bytes instead of {made.get['n']} records of {size + 1}")
+    records = read_shards(spark, path, size=size, per_shard=per_shard)
+    n_tokens = F.lit(length) if filled is None else F.when(
+        F.col("slot") == filled["slot"], filled["n_tokens"]).otherwise(length)
+    return records.select("shard", "slot", n_tokens.cast("int").alias("n_tokens"), "tokens"), path

@@ -6,13 +6,14 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from demandlens.llm import decontamination, exact_dedup, jaccard_join, mixing, pii, substring_dedup, token_counts, token_output, toxicity
+from demandlens.llm import decontamination, exact_dedup, jaccard_join, mixing, pii, queries, substring_dedup, token_counts, token_output, toxicity
 from demandlens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, size string, key string, component string"
@@ -279,6 +280,22 @@ def test_token_shards_round_trip(spark, values, tmp_path):
         assert [data[33 * k:33 * k + 32] for k in range(len(own))] == own and len(data) == 33 * len(own)
 
 
+def test_training_shards_are_files(spark, tmp_path, monkeypatch):
+    docs = frame(spark, texts())
+    want = sorted(token_output.training_sequences(docs, byte_vocabulary(), length=16, per_shard=8).collect())
+    got, path = token_output.training_shards(docs, byte_vocabulary(), length=16, per_shard=8)
+    assert sorted(got.collect()) == want and want[-1].shard > 1
+    assert sum(f.stat().st_size for f in Path(path.removeprefix("file:")).glob("shard=*/part-*")) == 33 * len(want)
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (tmp_path / "ranks").write_bytes(byte_vocabulary().lines)
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    monkeypatch.setattr(queries, "RANKS", "ranks")
+    rows = queries.training_shards(spark, str(tmp_path))
+    files = [Path(f.removeprefix("file:")) for f in rows.inputFiles()]
+    assert sum(f.stat().st_size for f in files if f.name.startswith("part-")) == 2049 * rows.count()
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 64, 1000])
 def test_permutation_is_a_bijection(n):
     assert sorted(token_output.permute(np.arange(n), n, 5).tolist()) == list(range(n))
@@ -294,4 +311,5 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(docs).count() == 0
     assert pii.fit_look_alikes(docs) is None and pii.find_personal_data(docs, None).count() == 0
     assert token_output.training_sequences(docs, byte_vocabulary()).count() == 0
+    assert token_output.training_shards(docs, byte_vocabulary())[0].count() == 0
     assert toxicity.train(docs, docs.selectExpr("doc_id", "1 AS toxic")).intercept == 0
