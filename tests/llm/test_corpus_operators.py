@@ -229,6 +229,18 @@ def test_personal_data_keeps_strict_matches(spark):
             assert not r.personal_data.spans or "[" in r.clean
 
 
+def test_neighbouring_numbers_are_proposed_apart(spark):
+    # Invented numbers and addresses.
+    text = "é 7536784127813050 4845168114407329 and +1 (826) 555-4081 190.137.223.204, 10.0.0.256 or jo.doe [at] ex.org"
+    docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
+    got = {(pii.KINDS[s.kind], text[s.start:s.end]) for s in docs.select(pii.proposals(F.col("text")).alias("p")).first().p}
+    assert got >= {("card", "7536784127813050"), ("card", "4845168114407329"), ("phone", "+1 (826) 555-4081"),
+                   ("ip", "10.0.0.256"), ("email", "jo.doe [at] ex.org")}
+    many = [(k, f"a +1 (8{k % 90 + 10}) 555-{1000 + k} b, 10.0.0.{k % 250} c 7536784127813050") for k in range(1, 400)]
+    found = pii.find_personal_data(docs, pii.fit_look_alikes(docs.union(spark.createDataFrame(many, docs.schema)))).first()
+    assert {text[s.start:s.end] for s in found.personal_data.spans} >= {"+1 (826) 555-4081", "7536784127813050"}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "ve", "lu", "ka"]) for _ in range(rng.randint(1, 4)))
