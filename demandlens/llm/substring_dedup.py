@@ -1,18 +1,16 @@
 """Remove long passages that occur more than once anywhere in the corpus.
 
-A blockwise suffix sort in the manner of Kaerkkaeinen (2007), cut down to what
-repeated strings of a fixed width need:
+Windows of ``width`` bytes are compared by their hashes; no suffixes are sorted.
 
 1. A difference cover picks a few per cent of all positions.  Whatever the distance
    between two equal strings of ``width`` bytes, some pair of cover positions falls
-   on the same place in both.  So the cover sample is sorted first, by the bytes that
-   every such pair must share, and its ranks tell where a repeat can start at all.
-2. The remaining suffixes are dealt into buckets and sorted one bucket at a time.
-   Neighbours that agree on ``width`` bytes are repeats.  ``passes`` bounds how many
-   buckets exist at once, and with it disk and memory.
-
-Suffixes are compared by fingerprints of their leading bytes (64 bits for the
-sample, 96 for the rest) rather than byte by byte.  Texts travel in blocks; a block
+   on the same place in both.  So the bytes that every such pair must share are
+   hashed at cover positions first; equal hashes tell where a repeat can start at all.
+2. The windows that start there are hashed and dealt into buckets by hash.  Equal
+   hashes within a bucket are repeats.  ``passes`` bounds how many buckets exist at
+   once, and with it disk and memory.
+
+Hashes have 64 bits for the cover positions and 96 for the windows.  Texts travel in blocks; a block
 sends each string once, however often it holds it, so a passage found in a third of
 all documents costs its bucket one entry per block.
 """
@@ -114,7 +112,7 @@ def _send(choose: Callable[[np.ndarray, np.ndarray, pa.RecordBatch, int], np.nda
                 out = [(block % buckets, 0, np.concatenate([keys, offsets]).tobytes()),
                        (block % buckets, 1, entries["at"][again].tobytes())]
                 once = entries[new]
-                bucket = (once["key"] >> np.uint64(33)).astype(np.int64) * buckets >> 31  # in suffix order
+                bucket = (once["key"] >> np.uint64(33)).astype(np.int64) * buckets >> 31  # in order of the hash
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 out += [(b, 2, once[cuts[b]:cuts[b + 1]].tobytes()) for b in range(buckets) if cuts[b] < cuts[b + 1]]
                 yield pa.record_batch([
