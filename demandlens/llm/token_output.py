@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import new_path, store
+from demandlens.llm.storage import discard, free_shuffles, new_path, store
 from demandlens.llm.textarrays import grouped, mix
 from demandlens.session import ship_library
 
@@ -28,6 +29,7 @@ LENGTH = 1024
 SHARD_SEQUENCES = 4096
 RECORD_END = "\n"
 ROUNDS = 4
+PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -90,23 +92,27 @@ def _encode(vocabulary: RankedVocabulary):
     return run
 
 
-def _cut(length: int, sequences: int, per_shard: int, key: int, width: int):
-    """Cut texts at sequence borders and give each piece the slot of its sequence."""
+def _cut(length: int, sequences: int, per_shard: int, key: int, width: int, first: int, end: int):
+    """Cut texts at sequence borders; keep the pieces whose sequence has its slot in the shards ``[first, end)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces, sequence, place = [], [], []
-            for start, data in zip(batch["start"].to_pylist(), batch["data"], strict=True):
-                data, done = data.as_py(), 0
-                while done < len(data):
-                    at = start + done // width
-                    size = min(len(data) - done, (length - at % length) * width)
-                    pieces.append(data[done:done + size])
-                    sequence.append(at // length)
-                    place.append(at % length)
-                    done += size
-            slots = permute(np.array(sequence, dtype=np.int64), sequences, key)
+            starts = batch["start"].to_numpy()
+            ends = starts + pc.binary_length(batch["data"]).to_numpy() // width
+            reach = (ends - 1) // length - starts // length + 1
+            row = np.repeat(np.arange(len(starts)), reach)
+            sequence = starts[row] // length + np.arange(len(row)) - np.repeat(np.cumsum(reach) - reach, reach)
+            slots = permute(sequence, sequences, key)
+            here = (slots // per_shard >= first) & (slots // per_shard < end)
+            row, sequence, slots = row[here], sequence[here], slots[here]
+            low = np.maximum(starts[row], sequence * length)
+            high = np.minimum(ends[row], (sequence + 1) * length)
+            pieces, current, data = [], -1, b""
+            for k, a, b in zip(row.tolist(), ((low - starts[row]) * width).tolist(), ((high - starts[row]) * width).tolist(), strict=True):
+                if k != current:
+                    current, data = k, batch["data"][k].as_py()
+                pieces.append(data[a:b])
             yield pa.record_batch([pa.array(slots // per_shard, pa.int32()), pa.array(slots, pa.int64()),
-                                   pa.array(place, pa.int32()), pa.array(pieces, pa.binary())],
+                                   pa.array(low % length, pa.int32()), pa.array(pieces, pa.binary())],
                                   ["shard", "slot", "place", "data"])
 
     return run
@@ -135,42 +141,72 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
                            ["shard", "slot", "n_tokens", "tokens"])
 
 
-def training_sequences(documents: DataFrame, vocabulary: RankedVocabulary, *, text_column: str = "text",
-                       length: int = LENGTH, per_shard: int = SHARD_SEQUENCES, key: int = 10) -> DataFrame:
-    """All tokens of all documents as sequences in training order.
+@dataclass(frozen=True)
+class _Stream:
+    """The tokens of all documents end to end, and how the stream is cut and dealt."""
 
-    Returns ``shard``, ``slot`` (0, 1, 2, ... over all shards), ``n_tokens`` and
-    ``tokens`` (little-endian ids, always ``length`` of them).  Every document ends with
-    the vocabulary's end id, a null or empty text is that id alone, and only the last
-    sequence is filled up.  Each partition holds one shard, sorted by slot.  No documents
-    give no sequences.
-    """
+    tokens: DataFrame  # start, data
+    path: str
+    total: int
+    vocabulary: RankedVocabulary
+    length: int
+    per_shard: int
+    key: int
+
+    @property
+    def sequences(self) -> int:
+        return max(1, -(-self.total // self.length))
+
+    @property
+    def shards(self) -> int:
+        return -(-self.sequences // self.per_shard)
+
+    def arrange(self, first: int = 0, end: int | None = None) -> DataFrame:
+        """The sequences of the shards in ``[first, end)``, one partition a shard, sorted by slot."""
+        end = self.shards if end is None else end
+        width = self.vocabulary.dtype.itemsize
+        pieces = self.tokens.mapInArrow(
+            _cut(self.length, self.sequences, self.per_shard, self.key, width, first, end), "shard int, slot long, place int, data binary")
+        dealt = pieces.repartitionById(end - first, F.col("shard") - first).sortWithinPartitions("slot", "place")
+        filler = np.array([self.vocabulary.end_id], dtype=self.vocabulary.dtype).tobytes()
+        return dealt.mapInArrow(_assemble(self.length, width, filler), "shard int, slot long, n_tokens int, tokens binary")
+
+
+def _tokenise(documents: DataFrame, vocabulary: RankedVocabulary, text_column: str, length: int, per_shard: int, key: int) -> _Stream:
     spark = documents.sparkSession
     ship_library(spark)
-    encoded, _ = store(documents.select(F.col(text_column).alias("text")).mapInArrow(
+    encoded, path = store(documents.select(F.col(text_column).alias("text")).mapInArrow(
         _encode(vocabulary), "part int, start long, tokens long, data binary"), "tokens")
     parts = encoded.groupBy("part").agg(F.sum("tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     total = parts.agg(F.sum("n")).first()[0] or 0
-    sequences = max(1, -(-total // length))
-    width = vocabulary.dtype.itemsize
     # one row per task that tokenised, so the broadcast stays small
     placed = encoded.join(F.broadcast(offsets), "part").select((F.col("start") + F.col("offset")).alias("start"), "data")
-    pieces = placed.mapInArrow(_cut(length, sequences, per_shard, key, width), "shard int, slot long, place int, data binary")
-    dealt = pieces.repartitionById(-(-sequences // per_shard), F.col("shard")).sortWithinPartitions("slot", "place")
-    end = np.array([vocabulary.end_id], dtype=vocabulary.dtype).tobytes()
-    return dealt.mapInArrow(_assemble(length, width, end), "shard int, slot long, n_tokens int, tokens binary")
+    return _Stream(placed, path, total, vocabulary, length, per_shard, key)
+
+
+def training_sequences(documents: DataFrame, vocabulary: RankedVocabulary, *, text_column: str = "text",
+                       length: int = LENGTH, per_shard: int = SHARD_SEQUENCES, key: int = 10) -> DataFrame:
+    """All tokens of all documents as sequences in training order.
+
+    Returns ``shard``, ``slot`` (0, 1, 2, ... over all shards), ``n_tokens`` and
+    ``tokens`` (little-endian ids, always ``length`` of them).  Every document ends with
+    the vocabulary's end id, a null or empty text is that id alone, and only the last
+    sequence is filled up.  Each partition holds one shard, sorted by slot.  No documents
+    give no sequences.
+    """
+    return _tokenise(documents, vocabulary, text_column, length, per_shard, key).arrange()
 
 
 def write_shards(sequences: DataFrame, path: str) -> None:
-    """Write one binary file per shard under ``path``: records of equal size in slot order.
+    """Write one binary file per shard under ``path``, beside the shards already there: records of equal size in slot order.
 
     A record is the sequence's token ids and one closing byte, so record ``k`` of a shard
     starts at ``k * (size + 1)``.
     """
     rows = sequences.sortWithinPartitions("shard", "slot").select("shard", _raw(F.col("tokens")).alias("value"))
-    rows.write.partitionBy("shard").option("lineSep", RECORD_END).option("maxRecordsPerFile", 0).text(path)
+    rows.write.mode("append").partitionBy("shard").option("lineSep", RECORD_END).option("maxRecordsPerFile", 0).text(path)
 
 
 def _raw(data: Column) -> Column:
@@ -194,24 +230,29 @@ def read_shards(spark: SparkSession, path: str, *, size: int, per_shard: int = S
 
 
 def training_shards(documents: DataFrame, vocabulary: RankedVocabulary, *, text_column: str = "text",
-                    length: int = LENGTH, per_shard: int = SHARD_SEQUENCES, key: int = 10) -> tuple[DataFrame, str]:
+                    length: int = LENGTH, per_shard: int = SHARD_SEQUENCES, key: int = 10, passes: int = PASSES) -> tuple[DataFrame, str]:
     """Write all documents as binary shards to a new folder of the workspace.
 
-    Returns the sequences as read back from those files, with the columns of
-    :func:`training_sequences`, and the folder.  Raises if the files' size is not that
-    of the sequences made.
+    Texts are tokenised once; each of ``passes`` passes then shuffles and writes one
+    range of shards, so that the shuffle never holds the whole corpus.  Returns the
+    sequences as read back from those files, with the columns of
+    :func:`training_sequences`, and the folder.  Raises if the files' size is not that of
+    the sequences made.
     """
     spark = documents.sparkSession
     path = new_path(spark, "shards")
-    made = Observation()
-    filled = F.when(F.col("n_tokens") < length, F.struct("slot", "n_tokens"))  # the last sequence at most
-    sequences = training_sequences(documents, vocabulary, text_column=text_column, length=length, per_shard=per_shard, key=key)
-    write_shards(sequences.observe(made, F.count(F.lit(1)).alias("n"), F.max(filled).alias("filled")), path)
-    size, filled = length * vocabulary.dtype.itemsize, made.get["filled"]
+    stream = _tokenise(documents, vocabulary, text_column, length, per_shard, key)
+    for k in range(passes):
+        first, end = stream.shards * k // passes, stream.shards * (k + 1) // passes
+        if first < end:
+            write_shards(stream.arrange(first, end), path)
+            free_shuffles(spark)
+    discard(spark, stream.path)
+    size, made = length * vocabulary.dtype.itemsize, -(-stream.total // length)
     written = _shard_files(spark, path).agg(F.sum("length")).first()[0] or 0
-    if written != made.get["n"] * (size + 1):
-        raise RuntimeError(f"{path} holds {written} bytes instead of {made.get['n']} records of {size + 1}")
+    if written != made * (size + 1):
+        raise RuntimeError(f"{path} holds {written} bytes instead of {made} records of {size + 1}")
     records = read_shards(spark, path, size=size, per_shard=per_shard)
-    n_tokens = F.lit(length) if filled is None else F.when(
-        F.col("slot") == filled["slot"], filled["n_tokens"]).otherwise(length)
+    last = int(permute(np.array([stream.sequences - 1]), stream.sequences, key)[0])  # only this sequence can be shorter
+    n_tokens = F.when(F.col("slot") == last, stream.total - (stream.sequences - 1) * length).otherwise(length)
     return records.select("shard", "slot", n_tokens.cast("int").alias("n_tokens"), "tokens"), path
