@@ -96,27 +96,29 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def snow_counts(requests: DataFrame, services: DataFrame | Iterable[str],
-                start: str = SNOW_WINDOW[0], end: str = SNOW_WINDOW[1]) -> DataFrame:
-    """Requests by exact request time and service for an allow-list; no status filter."""
+                start: str = SNOW_WINDOW[0], end: str = SNOW_WINDOW[1], *, unique: bool = False) -> DataFrame:
+    """Requests by exact request time and service for an allow-list; no status filter.
+
+    ``unique`` says that the table holds each request once, which saves a shuffle.
+    """
     scoped = requests_in_scope(requests, start, end, services)
-    rows = distinct_requests(scoped.select("service_request_id", "requested_date", "service_name"))
+    rows = scoped.select("service_request_id", "requested_date", "service_name")
+    rows = rows if unique else distinct_requests(rows)
     return rows.groupBy("requested_date", "service_name").agg(F.count(F.lit(1)).alias("request_count"))
 
 
 def closure_outcomes(requests: DataFrame, start: str = CLOSURE_WINDOW[0],
-                     end: str = CLOSURE_WINDOW[1], days: int = QUICK_DAYS) -> DataFrame:
+                     end: str = CLOSURE_WINDOW[1], days: int = QUICK_DAYS, *, unique: bool = False) -> DataFrame:
     """Valid requests grouped by calendar parts and four categories.
 
     ``n`` counts requests and ``quick`` those closed within ``days`` calendar
     days (a closing date before the request date counts as quick).  The
-    weekday is numbered from Sunday = 0.
+    weekday is numbered from Sunday = 0.  ``unique`` as in :func:`snow_counts`.
     """
-    rows = distinct_requests(
-        valid_requests(requests)
-        .filter(in_window(start, end))
-        .select("service_request_id", "requested_date", "closed_date", "source",
-                "service_name", "agency_responsible", "location_type")
-    )
+    rows = valid_requests(requests).filter(in_window(start, end)).select(
+        "service_request_id", "requested_date", "closed_date", "source",
+        "service_name", "agency_responsible", "location_type")
+    rows = rows if unique else distinct_requests(rows)
     requested = F.col("requested_date")
     lag_days = F.datediff(F.to_date("closed_date"), F.to_date("requested_date"))
     quick = F.col("closed_date").isNotNull() & (lag_days <= days)
@@ -135,19 +137,18 @@ def closure_outcomes(requests: DataFrame, start: str = CLOSURE_WINDOW[0],
 
 
 def community_counts(requests: DataFrame, dimension: str,
-                     years: tuple[int, int] = COMMUNITY_YEARS) -> DataFrame:
+                     years: tuple[int, int] = COMMUNITY_YEARS, *, unique: bool = False) -> DataFrame:
     """Valid requests with a community code, counted by year, code, name and one dimension.
 
     All years are one grouped aggregate over the whole window; names are kept
     exactly as given and null names or dimension values form their own groups.
+    ``unique`` as in :func:`snow_counts`.
     """
     start = f"{years[0]}-01-01 00:00:00"
     end = f"{years[1]}-12-31 23:59:59"
-    rows = distinct_requests(
-        valid_requests(requests)
-        .filter(F.col("comm_code").isNotNull() & in_window(start, end))
-        .select("service_request_id", "requested_date", "comm_code", "comm_name", dimension)
-    )
+    rows = valid_requests(requests).filter(F.col("comm_code").isNotNull() & in_window(start, end)).select(
+        "service_request_id", "requested_date", "comm_code", "comm_name", dimension)
+    rows = rows if unique else distinct_requests(rows)
     return rows.groupBy(
         F.year("requested_date").alias("year"), "comm_code", "comm_name", dimension
     ).agg(F.count(F.lit(1)).alias("n"))

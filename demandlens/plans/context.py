@@ -8,15 +8,17 @@ lineage back to the request scan, and a restarted job reuses finished work.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators import requests as rq
 from demandlens.operators import timeseries as ts
-from demandlens.session import input_state, table_path
+from demandlens.session import input_state, lasting_path, table_path
 from demandlens.sources import tables, weather
 from demandlens.sources.materialize import materialize
+from demandlens.sources.unique_requests import UniqueRequests, maintain_counts, unique_requests
 
 SNOW_GROUP = "snow_ice"
 
@@ -37,7 +39,7 @@ class AnalysisData:
 
     def lasting_path(self, name: str) -> str:
         """Folder that stays the same as input files are added, for streams that resume."""
-        return table_path(self.spark, self.data_dir, name)
+        return lasting_path(self.spark, self.data_dir, name)
 
     # raw inputs -----------------------------------------------------------
     @property
@@ -60,29 +62,40 @@ class AnalysisData:
         return rq.group_services(self.groups, self.snow_group)
 
     # extracts -------------------------------------------------------------
+    @cached_property
+    def unique_requests(self) -> UniqueRequests:
+        """Each request once, for all jobs that count requests."""
+        return unique_requests(self.spark, self.data_dir, self.lasting_path("unique_requests"))
+
+    def _extract(self, name: str, params: tuple, count, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        root = table_path(self.spark, self.data_dir, name, *params)
+        return maintain_counts(self.unique_requests, root, count, keys, measures)
+
     @cached_property
     def snow_counts(self) -> DataFrame:
-        df = rq.snow_counts(self.requests, self.snow_services())
-        return materialize(self.spark, df, self.path("snow_counts", self.snow_group, rq.SNOW_WINDOW),
-                           require_rows=True)
+        services = self.snow_services()
+        groups = input_state(self.spark, tables.table_location(self.data_dir, "service_groups"))
+        return self._extract("snow_counts", (self.snow_group, groups, rq.SNOW_WINDOW),
+                             lambda rows: rq.snow_counts(rows, services, unique=True),
+                             ("requested_date", "service_name"), ("request_count",))
 
     @cached_property
     def closure_outcomes(self) -> DataFrame:
-        df = rq.closure_outcomes(self.requests)
-        return materialize(self.spark, df, self.path("closure_outcomes", rq.CLOSURE_WINDOW, rq.QUICK_DAYS),
-                           require_rows=True)
+        return self._extract("closure_outcomes", (rq.CLOSURE_WINDOW, rq.QUICK_DAYS),
+                             lambda rows: rq.closure_outcomes(rows, unique=True), rq.CLOSURE_KEYS, ("n", "quick"))
+
+    def _community_counts(self, dimension: str) -> DataFrame:
+        return self._extract("community_counts", (dimension, rq.COMMUNITY_YEARS),
+                             lambda rows: rq.community_counts(rows, dimension, unique=True),
+                             ("year", "comm_code", "comm_name", dimension), ("n",))
 
     @cached_property
     def community_service_counts(self) -> DataFrame:
-        df = rq.community_counts(self.requests, "service_name")
-        return materialize(self.spark, df, self.path("community_service", rq.COMMUNITY_YEARS),
-                           require_rows=True)
+        return self._community_counts("service_name")
 
     @cached_property
     def community_agency_counts(self) -> DataFrame:
-        df = rq.community_counts(self.requests, "agency_responsible")
-        return materialize(self.spark, df, self.path("community_agency", rq.COMMUNITY_YEARS),
-                           require_rows=True)
+        return self._community_counts("agency_responsible")
 
     # daily tables ---------------------------------------------------------
     @cached_property

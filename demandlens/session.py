@@ -78,16 +78,33 @@ def table_path(spark: SparkSession, data_dir: str, name: str, *params: object) -
     return f"{workspace_root(spark)}/demandlens/{name}-{fingerprint(source, library_digest(), *params)}"
 
 
-def input_state(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the names, sizes and change times of all files below ``data_dir``."""
-    fs, folder = _fs(spark, data_dir)
+def lasting_path(spark: SparkSession, data_dir: str, name: str, *params: object) -> str:
+    """As :func:`table_path`, but the same for every version of this package.
+
+    For streams and tables that go on from their last state after an upgrade.
+    """
+    source = data_dir.rstrip("/")
+    if "://" not in source:
+        source = os.path.abspath(source)
+    return f"{workspace_root(spark)}/demandlens/{name}-{fingerprint(source, *params)}"
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and change time of the data files at or below ``path``; none if it does not exist."""
+    fs, folder = _fs(spark, path)
     if not fs.exists(folder):
-        return ""
+        return []
     files, found = fs.listFiles(folder, True), []
     while files.hasNext():
         status = files.next()
-        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return fingerprint(*sorted(found))
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the names, sizes and change times of all data files below ``data_dir``."""
+    return fingerprint(*list_files(spark, data_dir))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -119,6 +136,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new UTF-8 file; an existing one is an error."""
     fs, hpath = _fs(spark, path)

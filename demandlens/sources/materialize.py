@@ -1,16 +1,16 @@
 """Write-once tables with a completion marker.
 
 An extract is expensive (it scans the whole request table), so it is written
-once and reused.  Spark's output committer writes ``_SUCCESS`` only after every
-task has committed, which is the completion marker: a folder without it is a
-partial write from a lost job and is rebuilt.
+once and reused.  ``_SUCCESS`` is the completion marker.  It is written after every
+task has committed and, for tables that must hold rows, after a look at them: a
+folder without it is a partial or empty write and is rebuilt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.session import delete_path, path_exists
+from demandlens.session import delete_path, path_exists, write_marker
 
 
 class EmptyExtractError(RuntimeError):
@@ -36,13 +36,14 @@ def materialize(
     raises and leaves no completion marker behind.
     """
     if not is_complete(spark, path):
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if require_rows and spark.read.parquet(path).isEmpty():
+        if require_rows and spark.read.schema(df.schema).parquet(path).isEmpty():
             delete_path(spark, path)
             raise EmptyExtractError(f"extract at {path} has no rows")
+        write_marker(spark, f"{path}/_SUCCESS")
     return spark.read.parquet(path)
 
 
