@@ -3,18 +3,20 @@
 Ranking metrics (ROC area, average precision) need running totals over the
 score order; they use ``cumulative_by_value``, which combines rows per distinct
 score and range-partitions the scores instead of sorting everything in one
-task.  Threshold search evaluates all candidate thresholds in one pass by
-bucketing each row by the candidates it clears.
+task.  Threshold search takes its candidates from exact quantiles found in the same
+running totals, and evaluates all of them in one pass by bucketing each row by the
+candidates it clears.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.operators.ordering import cumulative_by_value
+from demandlens.operators.ordering import count_up_to, cumulative_by_value, exact_quantiles
 
 PREDICTION_FLOOR = 1e-8
 
@@ -23,10 +25,10 @@ def _weight(weight: str | None) -> Column:
     return F.lit(1.0) if weight is None else F.col(weight).cast("double")
 
 
-def _class_weights(df: DataFrame, label: str, score: str, weight: str | None) -> DataFrame:
+def _class_weights(df: DataFrame, label: str, score: str, weight: str | None, by: Sequence[str]) -> DataFrame:
     w = _weight(weight)
     y = F.col(label).cast("double")
-    return df.select(F.col(score).cast("double").alias("_s"),
+    return df.select(*by, F.col(score).cast("double").alias("_s"),
                      (w * y).alias("_pos"), (w * (F.lit(1.0) - y)).alias("_neg"))
 
 
@@ -50,9 +52,9 @@ def regression_metrics(df: DataFrame, label: str = "request_count",
     return stats.select("mae", "rmse", r2.alias("r2"), "poisson_deviance")
 
 
-def _score_table(df: DataFrame, label: str, score: str, weight: str | None) -> DataFrame:
-    return cumulative_by_value(_class_weights(df, label, score, weight), "_s", ["_pos", "_neg"],
-                               descending=True)
+def _score_table(df: DataFrame, label: str, score: str, weight: str | None, by: Sequence[str] = ()) -> DataFrame:
+    return cumulative_by_value(_class_weights(df, label, score, weight, by), "_s", ["_pos", "_neg"],
+                               descending=True, partition_cols=by)
 
 
 def roc_auc(df: DataFrame, label: str, score: str, weight: str | None = None) -> DataFrame:
@@ -64,13 +66,16 @@ def roc_auc(df: DataFrame, label: str, score: str, weight: str | None = None) ->
     return agg.select(auc.alias("roc_auc"))
 
 
-def average_precision(df: DataFrame, label: str, score: str, weight: str | None = None) -> DataFrame:
-    """Step-wise area: sum over distinct scores of the recall gained times the precision there."""
-    table = _score_table(df, label, score, weight)
-    precision = F.col("cum__pos") / (F.col("cum__pos") + F.col("cum__neg"))
-    agg = table.agg(F.sum(F.col("_pos") * precision).alias("_area"), F.sum("_pos").alias("_p"))
+def average_precision(df: DataFrame, label: str, score: str, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Step-wise area: sum over distinct scores of the recall gained times the precision there.
+
+    With ``by``, one row per group; the groups' scores are ordered together.
+    """
+    table = _score_table(df, label, score, weight, by)
+    precision = F.try_divide(F.col("cum__pos"), F.col("cum__pos") + F.col("cum__neg"))
+    agg = table.groupBy(*by).agg(F.sum(F.col("_pos") * precision).alias("_area"), F.sum("_pos").alias("_p"))
     ap = F.when(F.col("_p") > 0, F.col("_area") / F.col("_p"))
-    return agg.select(ap.alias("pr_auc"))
+    return agg.select(*by, ap.alias("pr_auc"))
 
 
 def brier_score(df: DataFrame, label: str, score: str, weight: str | None = None) -> DataFrame:
@@ -123,18 +128,15 @@ def best_threshold(df: DataFrame, label: str, score: str, weight: str | None = N
     """
     levels = quantile_levels() if levels is None else list(levels)
     s = F.col(score).cast("double")
-    candidates = df.agg(
-        F.array_sort(F.array_distinct(F.percentile(s, F.array(*[F.lit(q) for q in levels]))))
-    ).scalar()
+    found = exact_quantiles(df.select(s.alias("_score")), "_score", levels).first()
+    candidates = sorted(set(found["quantiles"])) if found and found["quantiles"] else []
     w = _weight(weight)
     y = F.col(label).cast("double")
-    bucketed = df.withColumn("_candidates", candidates).select(
-        F.size(F.filter("_candidates", lambda c: c <= s)).alias("bucket"),
-        (w * y).alias("_pos"), (w * (1 - y)).alias("_neg"))
+    bucketed = df.select(count_up_to(candidates, s).alias("bucket"), (w * y).alias("_pos"), (w * (1 - y)).alias("_neg"))
     totals = bucketed.groupBy("bucket").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     # one row per candidate plus one, so that empty buckets still carry running totals
     buckets = df.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(0), F.size(candidates))).alias("bucket"))
+        F.explode(F.sequence(F.lit(0), F.lit(len(candidates)))).alias("bucket"))
     sums = buckets.join(totals, "bucket", "left").fillna(0.0, subset=["_pos", "_neg"])
     from_top = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, 0)
     everything = Window.partitionBy(F.lit(1))
@@ -145,8 +147,9 @@ def best_threshold(df: DataFrame, label: str, score: str, weight: str | None = N
         F.sum("_pos").over(everything).alias("_p"),
         F.sum("_neg").over(everything).alias("_n"),
     ).filter(F.col("bucket") >= 1)
+    values = F.lit(np.array(candidates or [float("nan")], dtype=np.float64))
     scored = cum.select(
-        F.element_at(candidates, F.col("bucket")).alias("threshold"),
+        F.element_at(values, F.col("bucket")).alias("threshold"),
         *[v.alias(k) for k, v in _rates(F.col("tp"), F.col("fp"), F.col("_p") - F.col("tp"),
                                          F.col("_n") - F.col("fp")).items()],
     )

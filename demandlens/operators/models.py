@@ -9,15 +9,18 @@ the winner is chosen on the validation split only; nothing is refitted.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.session import delete_path, workspace_root
+
 
 @dataclass(frozen=True)
 class Standardizer:
@@ -73,6 +76,21 @@ def tree_fit_parallelism(spark, partitions: int, memory_mb: int = TREE_MEMORY_MB
     return max(1, min(cap, budget // max(1, partitions * memory_mb)))
 
 
+def without_summary(model: Model, spark: SparkSession) -> Model:
+    """The fitted model as it is when read from disk: without its training summary.
+
+    A summary keeps the session that fitted the model.  Spark sends both to its tasks with
+    the model, which fails once anything in the session has used an ``Observation``.
+    """
+    if not getattr(model, "hasSummary", False):
+        return model
+    path = f"{workspace_root(spark)}/demandlens/models/{uuid.uuid4().hex}"
+    model.save(path)
+    bare = type(model).load(path)
+    delete_path(spark, path)
+    return bare
+
+
 @dataclass
 class SearchResult:
     """The chosen candidate and every candidate's validation score."""
@@ -103,7 +121,7 @@ def holdout_search(
     param_maps = [{estimator.getParam(k): v for k, v in c.items()} for c in candidates]
 
     def fit_and_score(i: int) -> tuple[Model, float]:
-        model = estimator.copy(param_maps[i]).fit(train)
+        model = without_summary(estimator.copy(param_maps[i]).fit(train), train.sparkSession)
         return model, score(model.transform(validation))
 
     workers = max(1, min(parallelism, len(candidates)))

@@ -395,7 +395,7 @@ def closure_models(spark: SparkSession, data_dir: str) -> ClosureModels:
     logistic = LogisticRegression(featuresCol="_signed", labelCol="_label", weightCol="balanced_weight",
                                   fitIntercept=False, standardization=False, elasticNetParam=0.0,
                                   regParam=1.0 / (CLOSURE_C * total), maxIter=1000, tol=1e-12)
-    logistic_model = logistic.fit(mirrored).setFeaturesCol("features")
+    logistic_model = md.without_summary(logistic.fit(mirrored), spark).setFeaturesCol("features")
     tree = DecisionTreeClassifier(labelCol="target_slow", weightCol="balanced_weight", impurity="gini",
                                   minWeightFractionPerNode=MIN_LEAF_WEIGHT_FRACTION, seed=SEED, maxBins=64)
     tree = tree.setMaxMemoryInMB(md.TREE_MEMORY_MB)

@@ -16,6 +16,7 @@ from demandlens.operators import kmeans as kmn
 from demandlens.operators import ward
 from demandlens.operators import metrics as mt
 from demandlens.operators import profiles as pf
+from demandlens.operators.ordering import exact_quantiles
 from demandlens.operators.requests import (
     COMMUNITY_AGENCY_COUNTS_SQL,
     COMMUNITY_SERVICE_COUNTS_SQL,
@@ -273,11 +274,12 @@ def cluster_examples(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, median yearly requests and variation, a text profile and examples per cluster."""
     members = _members(spark, data_dir)
-    stats = members.groupBy("cluster").agg(
-        F.count(F.lit(1)).cast("bigint").alias("communities"),
-        F.median("mean_annual_requests").alias("median_annual_requests"),
-        F.median("annual_cv").alias("median_annual_cv"),
-    )
+    measures = ["mean_annual_requests", "annual_cv"]
+    long = members.select("cluster", *[F.col(m).cast("double").alias(m) for m in measures]).unpivot("cluster", measures, "measure", "value")
+    middle = exact_quantiles(long, "value", [0.5], ["cluster", "measure"])
+    medians = middle.groupBy("cluster").agg(*[
+        F.max(F.when(F.col("measure") == m, F.col("quantiles")[0])).alias(f"median_{m.removeprefix('mean_')}") for m in measures])
+    stats = members.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("communities")).join(medians, "cluster", "left")
     tops = cluster_top_dimensions(spark, data_dir)
     label = F.concat(
         F.expr("substr(feature, instr(feature, '__') + 2)"),

@@ -10,29 +10,28 @@ only.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandlens.operators import forest as fo
 from demandlens.operators import metrics as mt
 from demandlens.operators import models as md
 from demandlens.operators import timeseries as ts
 from demandlens.plans.context import analysis_data
-from demandlens.session import workspace_root
 from demandlens.sources.materialize import overwrite_table
 
 SEED = 20260831
 TRAIN_LAST_YEAR = 2023
 VALIDATION_YEAR = 2024
 TEST_YEAR = 2025
-SPARK_MAX_DEPTH = 30
 TRAINING_PARTITIONS = 4
-SPLIT_BINS = 64
 
 ALPHAS = (0.001, 0.01, 0.1, 1.0)
 FOREST_TREES = 350
@@ -47,10 +46,7 @@ PERMUTATION_REPEATS = 40
 
 FULL = ts.MODEL_FEATURES
 WEATHER = ts.WEATHER_FEATURES
-
-
-def _depth(value: int | None) -> int:
-    return SPARK_MAX_DEPTH if value is None else value
+RAW = "raw__"
 
 
 @dataclass
@@ -59,7 +55,6 @@ class Splits:
     validation: DataFrame
     test: DataFrame
     scaler: md.Standardizer
-    partitions: int = 1
 
 
 def _memo(spark: SparkSession, data_dir: str, key: str, build):
@@ -72,26 +67,20 @@ def _memo(spark: SparkSession, data_dir: str, key: str, build):
 def splits(spark: SparkSession, data_dir: str) -> Splits:
     """In-season days split by year, with raw and z-scored feature vectors."""
     def build() -> Splits:
-        # tree fits checkpoint their node-id cache into the session's checkpoint folder
-        workspace_root(spark)
         days = analysis_data(spark, data_dir).season_days().withColumn(
             "label", F.col("request_count").cast("double"))
         train_raw = days.filter(F.col("year") <= TRAIN_LAST_YEAR)
         scaler = md.fit_standardizer(train_raw, FULL)
-        raw = F.array(*[F.col(c).cast("double") for c in FULL])
         scaled = F.array(*[scaler.columns()[c] for c in FULL])
         vectors = days.select(
             "date", "year", "month", "request_count", "label",
-            array_to_vector(raw).alias("raw_features"),
             array_to_vector(scaled).alias("scaled_features"),
-            *[F.col(c).cast("double").alias(f"raw__{c}") for c in FULL],
+            *[F.col(c).cast("double").alias(RAW + c) for c in FULL],
         )
-        # the table is bounded by the calendar; bootstraps are drawn per partition, so a fixed
-        # number of them gives the same forest on any number of cores
-        width = TRAINING_PARTITIONS
-        parts = [vectors.filter(cond).repartition(width).cache() for cond in (
+        # the table is bounded by the calendar
+        parts = [vectors.filter(cond).repartition(TRAINING_PARTITIONS).cache() for cond in (
             F.col("year") <= TRAIN_LAST_YEAR, F.col("year") == VALIDATION_YEAR, F.col("year") == TEST_YEAR)]
-        return Splits(parts[0], parts[1], parts[2], scaler, width)
+        return Splits(parts[0], parts[1], parts[2], scaler)
 
     return _memo(spark, data_dir, "demand_splits", build)
 
@@ -100,19 +89,10 @@ def _mae(df: DataFrame) -> float:
     return df.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
 
 
-def _subset(features: tuple[str, ...], column: str, out: str = "features") -> F.Column:
-    """Pick a subset of the assembled vector by position."""
-    idx = [FULL.index(c) for c in features]
-    arr = F.col(f"_{column}_arr")
-    return array_to_vector(F.array(*[arr[i] for i in idx])).alias(out)
-
-
-def with_features(df: DataFrame, features: tuple[str, ...], scaled: bool) -> DataFrame:
-    column = "scaled_features" if scaled else "raw_features"
-    from pyspark.ml.functions import vector_to_array
-
-    staged = df.withColumn(f"_{column}_arr", vector_to_array(F.col(column)))
-    return staged.withColumn("features", _subset(features, column)).drop(f"_{column}_arr")
+def with_features(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Add ``features``: the scaled values of a subset of the model features."""
+    scaled = vector_to_array(F.col("scaled_features"))
+    return df.withColumn("features", array_to_vector(F.array(*[scaled[FULL.index(c)] for c in features])))
 
 
 # daily count models ------------------------------------------------------------
@@ -129,28 +109,23 @@ def forecast(spark: SparkSession, data_dir: str) -> ForecastResults:
     def build() -> ForecastResults:
         s = splits(spark, data_dir)
         train_mean = s.train.agg(F.avg("label")).first()[0]
-        scaled = [with_features(d, FULL, True) for d in (s.train, s.validation, s.test)]
-        raw = [with_features(d, FULL, False) for d in (s.train, s.validation, s.test)]
+        scaled = [with_features(d, FULL) for d in (s.train, s.validation, s.test)]
         glr = GeneralizedLinearRegression(family="poisson", link="log", maxIter=100, tol=1e-10)
         # the library's penalty is scaled by the mean label; this matches alpha/2 |b|^2
         poisson = md.holdout_search(
             glr, [{"regParam": a / train_mean} for a in ALPHAS], scaled[0], scaled[1], _mae, False)
         poisson.params = {"alpha": ALPHAS[poisson.index]}
-        forest_est = RandomForestRegressor(numTrees=FOREST_TREES, featureSubsetStrategy="all",
-                                           seed=SEED, maxBins=SPLIT_BINS, maxMemoryInMB=md.TREE_MEMORY_MB,
-                                           cacheNodeIds=True, checkpointInterval=10)
         grid = [(d, leaf) for d in FOREST_DEPTHS for leaf in FOREST_LEAVES]
-        forest = md.holdout_search(
-            forest_est, [{"maxDepth": _depth(d), "minInstancesPerNode": leaf} for d, leaf in grid],
-            raw[0], raw[1], _mae, False, md.tree_fit_parallelism(spark, s.partitions))
-        forest.params = {"max_depth": grid[forest.index][0], "min_samples_leaf": grid[forest.index][1]}
+        forests = fo.fit_forests(s.train, FULL, "label", FOREST_LEAVES, trees=FOREST_TREES, tried=len(FULL), seed=SEED, prefix=RAW)
+        forest = fo.search_forests(forests, grid, s.validation, RAW, lambda rows: rows.groupBy("candidate").agg(
+            F.avg(F.abs(F.col("label") - F.col("prediction")))), False)
 
         baseline = ts.seasonal_baseline(s.test, s.train)
         preds = (
             baseline.select(F.lit("seasonal_baseline").alias("model"), "date", "request_count", "prediction")
             .unionByName(poisson.model.transform(scaled[2]).select(
                 F.lit("poisson").alias("model"), "date", "request_count", "prediction"))
-            .unionByName(forest.model.transform(raw[2]).select(
+            .unionByName(forest.model.transform(s.test, RAW).select(
                 F.lit("random_forest").alias("model"), "date", "request_count", "prediction"))
         )
         preds = overwrite_table(spark, preds, analysis_data(spark, data_dir).path("demand_test_predictions"))
@@ -212,7 +187,7 @@ def permutation_importance(spark: SparkSession, data_dir: str,
     test = splits(spark, data_dir).test
     from pyspark.sql import Window
 
-    base = test.select("date", "label", F.array(*[F.col(f"raw__{c}") for c in FULL]).alias("x"))
+    base = test.select("date", "label", F.array(*[F.col(RAW + c) for c in FULL]).alias("x"))
     positioned = base.withColumn("pos", F.row_number().over(Window.orderBy("date")))
     pairs = F.explode(F.array(*[
         F.struct(F.lit(i).alias("f"), F.lit(r).alias("r")) for i in range(len(FULL)) for r in range(repeats)
@@ -224,11 +199,10 @@ def permutation_importance(spark: SparkSession, data_dir: str,
     donors = positioned.select(F.col("pos").alias("donor_pos"), F.col("x").alias("donor_x"))
     permuted = copies.join(donors, "donor_pos").select(
         "f", "r", "label",
-        array_to_vector(F.transform(
-            "x", lambda v, i: F.when(i == F.col("f"), F.col("donor_x")[i]).otherwise(v))).alias("features"))
-    scored = res.forest.model.transform(permuted)
+        F.transform("x", lambda v, i: F.when(i == F.col("f"), F.col("donor_x")[i]).otherwise(v)).alias("x"))
+    scored = permuted.withColumn("prediction", res.forest.model.score(F.col("x"))[0])
     per_repeat = scored.groupBy("f", "r").agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"))
-    baseline_mae = _mae(res.forest.model.transform(with_features(test, FULL, False)))
+    baseline_mae = _mae(res.forest.model.transform(test, RAW))
     names = spark.createDataFrame([(i, c) for i, c in enumerate(FULL)], "f int, feature string")
     return per_repeat.groupBy("f").agg((F.avg("mae") - F.lit(baseline_mae)).alias("importance_mae")).join(
         names, "f").select("feature", "importance_mae").orderBy(F.desc("importance_mae"), "feature")
@@ -266,11 +240,11 @@ def _ap(df: DataFrame) -> float:
     return mt.average_precision(scored, "high_demand", "score").first()[0]
 
 
-def _classifier_metrics(name: str, search: md.SearchResult, validation: DataFrame, test: DataFrame,
+def _classifier_metrics(name: str, search: md.SearchResult, val_scored: DataFrame, test_scored: DataFrame,
                         c_value, depth, leaf) -> ClassifierResult:
-    val_scored = md.positive_probability(search.model.transform(validation))
-    threshold = mt.best_threshold(val_scored, "high_demand", "score").first()["threshold"]
-    test_scored = md.positive_probability(search.model.transform(test))
+    """Threshold from validation and test metrics, both of rows that hold ``score``."""
+    found = mt.best_threshold(val_scored, "high_demand", "score").first()
+    threshold = found["threshold"] if found else None
     parts = [
         mt.roc_auc(test_scored, "high_demand", "score"),
         mt.average_precision(test_scored, "high_demand", "score"),
@@ -290,26 +264,25 @@ def _classifier_metrics(name: str, search: md.SearchResult, validation: DataFram
     values = (name, row["roc_auc"], row["pr_auc"], row["brier"], row["precision"], row["recall"],
               row["f1"], row["balanced_accuracy"], float(threshold) if threshold is not None else None,
               c_value, depth, leaf)
-    frame = validation.sparkSession.createDataFrame([values], schema)
+    frame = val_scored.sparkSession.createDataFrame([values], schema)
     return ClassifierResult(name, search, threshold, frame)
 
 
 def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResult]:
     """Logistic and forest searches on all features and on weather features alone.
 
-    The two feature sets are searched concurrently, each with half of the
-    memory budget for concurrent tree fits.
+    The two feature sets are searched concurrently.  Each tree of a forest balances the
+    classes of its own bootstrap.
     """
     def build():
         from concurrent.futures import ThreadPoolExecutor
 
         (train, validation, test), _, n = _labelled(spark, data_dir)
-        tree_slots = max(1, md.tree_fit_parallelism(spark, splits(spark, data_dir).partitions) // 2)
+        grid = [(d, leaf) for d in CLASSIFIER_DEPTHS for leaf in CLASSIFIER_LEAVES]
 
         def search(suffix: str, features: tuple[str, ...]) -> dict[str, ClassifierResult]:
             out = {}
-            sc = [with_features(d, features, True) for d in (train, validation, test)]
-            rw = [with_features(d, features, False) for d in (train, validation, test)]
+            sc = [with_features(d, features) for d in (train, validation, test)]
             logistic = LogisticRegression(labelCol="high_demand", weightCol="class_weight",
                                           elasticNetParam=0.0, standardization=False,
                                           maxIter=2000, tol=1e-9)
@@ -317,18 +290,16 @@ def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResul
             lsearch = md.holdout_search(logistic, [{"regParam": 1.0 / (c * n)} for c in C_GRID],
                                         sc[0], sc[1], _ap, True)
             out[f"logistic{suffix}"] = _classifier_metrics(
-                f"logistic{suffix}", lsearch, sc[1], sc[2], C_GRID[lsearch.index], None, None)
-            forest = RandomForestClassifier(labelCol="high_demand", weightCol="class_weight",
-                                            numTrees=CLASSIFIER_TREES, featureSubsetStrategy="sqrt",
-                                            seed=SEED, maxBins=SPLIT_BINS, maxMemoryInMB=md.TREE_MEMORY_MB,
-                                            cacheNodeIds=True, checkpointInterval=10)
-            grid = [(d, leaf) for d in CLASSIFIER_DEPTHS for leaf in CLASSIFIER_LEAVES]
-            fsearch = md.holdout_search(
-                forest, [{"maxDepth": _depth(d), "minInstancesPerNode": leaf} for d, leaf in grid],
-                rw[0], rw[1], _ap, True, tree_slots)
-            d, leaf = grid[fsearch.index]
+                f"logistic{suffix}", lsearch, *[md.positive_probability(lsearch.model.transform(d)) for d in sc[1:]],
+                C_GRID[lsearch.index], None, None)
+            forests = fo.fit_forests(train, features, "high_demand", CLASSIFIER_LEAVES, trees=CLASSIFIER_TREES,
+                                     tried=math.isqrt(len(features)), seed=SEED, balanced=True, prefix=RAW)
+            fsearch = fo.search_forests(forests, grid, validation, RAW, lambda rows: mt.average_precision(
+                rows, "high_demand", "prediction", by=["candidate"]), True)
             out[f"random_forest{suffix}"] = _classifier_metrics(
-                f"random_forest{suffix}", fsearch, rw[1], rw[2], None, d, leaf)
+                f"random_forest{suffix}", fsearch,
+                *[fsearch.model.transform(d, RAW).withColumnRenamed("prediction", "score") for d in (validation, test)],
+                None, *grid[fsearch.index])
             return out
 
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -339,10 +310,7 @@ def classifiers(spark: SparkSession, data_dir: str) -> dict[str, ClassifierResul
 
 
 def high_demand_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics of both families on both feature sets; writes the forest's importances.
-
-    Classes are balanced by weights over all training days, not anew for each tree.
-    """
+    """Test metrics of both families on both feature sets; writes the forest's importances."""
     results = classifiers(spark, data_dir)
     impurity_importance(spark, data_dir)
     order = ["logistic", "random_forest", "logistic_weather", "random_forest_weather"]
@@ -376,7 +344,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised impurity-decrease importances of the all-feature high-demand forest."""
     model = classifiers(spark, data_dir)["random_forest"].search.model
-    rows = [(f, float(v)) for f, v in zip(FULL, model.featureImportances.toArray())]
+    rows = [(f, float(v)) for f, v in zip(FULL, model.importances())]
     table = spark.createDataFrame(rows, "feature string, importance double")
     written = overwrite_table(spark, table, analysis_data(spark, data_dir).path("impurity_importance"))
     return written.orderBy(F.desc("importance"), "feature")
