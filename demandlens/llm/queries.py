@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm import decontamination, exact_dedup, jaccard_join, mixing, pii, quality, substring_dedup, token_counts, token_output, toxicity
+from demandlens.llm import (
+    compressed_minhash, decontamination, exact_dedup, importance, jaccard_join, mixing, pii, quality, substring_dedup,
+    token_counts, token_output, toxicity)
 from demandlens.llm.storage import store
 
 THRESHOLD = 0.7
@@ -102,3 +104,14 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as binary token shards in the workspace; returns the sequences those files hold."""
     vocabulary = token_output.RankedVocabulary.read(tokenizer_file(RANKS), END_OF_TEXT)
     return token_output.training_shards(table(spark, folder, "documents"), vocabulary)[0]
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    return importance.draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_copies_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 80% of their word pairs; the smallest id of each stays."""
+    found = compressed_minhash.near_copies(table(spark, folder, "documents"), words_per_shingle=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -89,12 +89,11 @@ ALPHANUMERIC[ord("a"):ord("z") + 1] = True
 ALPHANUMERIC[128:] = True
 
 
-def word_codes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the lower-cased words, and for each text the index of its first word.
+def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word, and for each text the index of its first word.
 
-    The second array has one more entry than there are texts.
+    The third array has one more entry than there are texts.
     """
-    data = LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = letters[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)
@@ -103,7 +102,31 @@ def word_codes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tu
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (~before | breaks))
     ends = np.flatnonzero(before & (~inside | breaks))
-    return Fingerprints(data).spans(starts, ends), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_codes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the lower-cased words, and for each text the index of its first word."""
+    data = LOWER[data]
+    starts, ends, first = word_spans(data, offsets, letters)
+    return Fingerprints(data).spans(starts, ends), first
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The given words with one space between those of a text: bytes, first byte of each word, and offsets of the texts.
+
+    ``first`` holds for each text the index of its first word, and the number of words at its end.
+    """
+    gap = np.ones(len(starts), dtype=np.int64)  # the byte after a word becomes its space
+    gap[first[1:][first[1:] > first[:-1]] - 1] = 0
+    edges = np.zeros(len(data) + 2, dtype=np.int8)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, ends + gap, -1)
+    taken = np.cumsum(edges[:len(data)]) > 0
+    place = np.append(0, np.cumsum(ends - starts + gap))
+    out = data[taken]
+    out[place[1:][gap == 1] - 1] = 32
+    return out, place[:-1], place[first]
 
 
 def shingle_codes(words: np.ndarray, size: int) -> np.ndarray:
