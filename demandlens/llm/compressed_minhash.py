@@ -13,8 +13,10 @@ estimate takes off again.
 3. Members are compared with the first of their group, which settles large groups of
    near copies with one comparison each, and linked ones are joined into components.
 4. Members outside the largest component of their group are compared with all members of
-   other components, by their registers.  Groups are split into blocks: members of the
-   largest component are read once per block of the others, however large it is.
+   other components.  Families of edited copies hold many pairs just below the threshold,
+   which these registers cannot tell from links, so such members get a finer sketch of
+   one byte a bucket.  Groups are split into blocks: members of the largest component are
+   read once per block of the others, however large it is.
 5. Pairs whose corrected estimate comes near the threshold are confirmed on the shingles
    of the whole texts before they count.
 """
@@ -39,30 +41,54 @@ BANDS = 54
 ROWS = 4
 BUCKETS = BANDS * ROWS
 MANTISSA = 10
-BLOCK_ROWS = 4096
-#: Estimates scatter around the true similarity by less than 0.04 (one standard deviation).
+BLOCK_ROWS = 2048
+#: Estimates scatter around the true similarity by less than 0.04 (one standard deviation), fine ones by 0.0125.
 SLACK = 0.3
+FINE_BUCKETS = 1024
+FINE_SLACK = 0.08
+PAIRS_AT_ONCE = 1 << 18
 SKETCH = T.StructType([T.StructField("size", T.IntegerType()), T.StructField("digest", T.BinaryType()),
                        T.StructField("registers", T.BinaryType())])
 #: For every bucket, the order in which it looks at the others when it is empty.
 _TURNS = mix(np.arange(1, BUCKETS * BUCKETS + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS)
 
 
+def _least(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a non-empty set of sorted 64-bit codes fills, and the least hash in each."""
+    bucket = ((codes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+    return bucket[first], np.minimum.reduceat(mix(codes ^ np.uint64(0x2545F4914F6CDD1D)), first)
+
+
 def registers(codes: np.ndarray) -> np.ndarray:
     """The sketch of a non-empty set of sorted 64-bit codes, two bytes a bucket."""
-    bucket = ((codes >> np.uint64(32)) * np.uint64(BUCKETS) >> np.uint64(32)).astype(np.int64)
-    first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-    least = np.minimum.reduceat(mix(codes ^ np.uint64(0x2545F4914F6CDD1D)), first)
+    filled, least = _least(codes, BUCKETS)
     fraction, exponent = np.frexp(np.maximum(least, 1).astype(np.float64))
     behind = ((2 * fraction - 1) * (1 << MANTISSA)).astype(np.int64)
     own = ((64 - exponent) << MANTISSA | behind).astype(np.uint16)
-    if len(first) == BUCKETS:
+    if len(filled) == BUCKETS:
         return own
-    out = own[_TURNS[:, bucket[first]].argmin(axis=1)]
-    out[bucket[first]] = own
+    out = own[_TURNS[:, filled].argmin(axis=1)]
+    out[filled] = own
+    return out
+
+
+def fine_registers(codes: np.ndarray) -> np.ndarray:
+    """The finer sketch: one byte a bucket, 0 where it is empty."""
+    filled, least = _least(codes, FINE_BUCKETS)
+    out = np.zeros(FINE_BUCKETS, dtype=np.uint8)
+    out[filled] = 1 + (least % np.uint64(255)).astype(np.uint8)
     return out
 
 
+def fine_estimate(many: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of each of ``many`` fine sketches with ``one``: equal buckets among those that either fills."""
+    filled = one != 0
+    equal = (many[:, filled] == one[filled]).sum(axis=1)
+    either = filled.sum() + (many[:, ~filled] != 0).sum(axis=1)
+    return (equal / either - 1 / 255) / (1 - 1 / 255)
+
+
 def estimate(equal: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Jaccard similarity from the number of equal registers and the sizes of both sets.
 
@@ -102,25 +128,39 @@ def _promising(percent: int):
     return F.arrow_udf(compare, T.BooleanType()).asNondeterministic()
 
 
+def _fine(words_per_shingle: int):
+    """Arrow UDF: text to its fine sketch."""
+    def build(texts: pa.Array) -> pa.Array:
+        return pa.array([fine_registers(codes).tobytes() for codes in shingle_sets(texts, words_per_shingle)], pa.binary())
+
+    return F.arrow_udf(build, T.BinaryType()).asNondeterministic()
+
+
 def _meet(percent: int):
     """Promising pairs of a cell: each row that asks against each row that answers, in different components."""
-    def cell(rows: pa.Table) -> pa.RecordBatch:
-        ids, part = rows["id"].to_numpy(), rows["component"].to_numpy()
-        sizes, sketches = rows["size"].to_numpy(), _matrix(rows["registers"])
-        asks, answers = rows["asks"].to_numpy(), rows["answers"].to_numpy()
-        left, right = [], []
-        for k in np.flatnonzero(asks):
-            near = 100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k])
-            others = np.flatnonzero(answers & near & (part != part[k]))
-            equal = (sketches[others] == sketches[k]).sum(axis=1)
-            others = others[estimate(equal, sizes[others], sizes[k:k + 1]) >= percent / 100 - SLACK]
-            left.append(np.minimum(ids[others], ids[k]))
-            right.append(np.maximum(ids[others], ids[k]))
-        pairs = [np.concatenate(side) if side else np.zeros(0, np.int64) for side in (left, right)]
-        return pa.record_batch([pa.array(p, pa.int64()) for p in pairs], ["a", "b"])
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, part, sizes = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["size"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["fine"].to_pylist()), dtype=np.uint8).reshape(len(rows), FINE_BUCKETS)
+        answers = np.flatnonzero(rows["answers"].to_numpy())
+        ids_there, part_there, sizes_there = ids[answers], part[answers], sizes[answers]
+        sketches_there = sketches[answers]
+        left, right, waiting = [], [], 0
+        for k in np.flatnonzero(rows["asks"].to_numpy()):
+            near = 100 * np.minimum(sizes_there, sizes[k]) >= percent * np.maximum(sizes_there, sizes[k])
+            others = np.flatnonzero(near & (part_there != part[k]))
+            others = others[fine_estimate(sketches_there[others], sketches[k]) >= percent / 100 - FINE_SLACK]
+            left.append(np.minimum(ids_there[others], ids[k]))
+            right.append(np.maximum(ids_there[others], ids[k]))
+            waiting += len(others)
+            if waiting > PAIRS_AT_ONCE:
+                yield pa.record_batch([np.concatenate(left), np.concatenate(right)], ["a", "b"])
+                left, right, waiting = [], [], 0
+        if waiting:
+            yield pa.record_batch([np.concatenate(left), np.concatenate(right)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(cell, grouped(batches, ["group", "cell"]))
+        for rows in grouped(batches, ["group", "cell"]):
+            yield from pairs(rows)
 
     return run
 
@@ -199,7 +239,11 @@ def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
 
     labelled, labelled_path = store(groups.filter("members > 2").join(parts.withColumnRenamed("node", "id"), "id", "left").select(
         "group", "id", F.coalesce("component", "id").alias("component")), "labelled")
-    dealt = _cells(labelled).join(described, "id").select("group", "cell", "id", "component", "size", "registers", "asks", "answers")
+    cells, cells_path = store(_cells(labelled), "cells")
+    fine, fine_path = store(texts.join(cells.select("id").distinct(), "id", "left_semi").select(
+        "id", _fine(words_per_shingle)("text").alias("fine")), "fine")
+    dealt = cells.join(fine, "id").join(sets.select("id", "size"), "id").select(
+        "group", "cell", "id", "component", "size", "fine", "asks", "answers")
     candidates = dealt.repartition("group", "cell").sortWithinPartitions("group", "cell").mapInArrow(
         _meet(percent), "a long, b long").distinct()
     more, more_path = store(_confirmed(candidates, texts, test), "links")
@@ -208,7 +252,7 @@ def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
 
     named, _ = store(sets.select("digest", "size", "id").join(whole.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", "size", F.coalesce("component", "id").alias("component_id")), "components")
-    discard(spark, sets_path, groups_path, texts_path, links_path, parts_path, labelled_path, more_path)
+    discard(spark, sets_path, groups_path, texts_path, links_path, parts_path, labelled_path, cells_path, fine_path, more_path)
     return sketches.select("id", "digest", "size").join(named, ["digest", "size"], "left").select(
         F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))

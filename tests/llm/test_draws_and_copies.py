@@ -91,7 +91,7 @@ def test_draw_settles_ties_and_repeated_rows(spark, monkeypatch):
     assert importance.draw_like_target(docs.filter("false"), docs).count() == 0
 
 
-@pytest.mark.parametrize("block", [4096, 3])
+@pytest.mark.parametrize("block", [2048, 3])
 def test_near_copies_match_all_pairs(spark, block, monkeypatch):
     monkeypatch.setattr(cm, "BLOCK_ROWS", block)
     data = texts() + ["a b c d", "a b c d e", "b c d e", "a b c d e f", "A  b"]
@@ -126,10 +126,12 @@ def test_every_member_meets_all_other_components(spark, monkeypatch):
 def test_registers_estimate_similarity():
     rng = np.random.default_rng(3)
     for size, shared in ((6, 5), (40, 32), (3000, 2000), (3000, 0)):
-        ratios = []
+        ratios, fine = [], []
         for _ in range(60):
             pool = rng.integers(0, 1 << 63, 2 * size - shared, dtype=np.uint64) * np.uint64(2)
             a, b = np.unique(pool[:size]), np.unique(pool[size - shared:])
             equal = np.array([(cm.registers(a) == cm.registers(b)).sum()])
             ratios.append(cm.estimate(equal, np.array([size]), np.array([size]))[0])
+            fine.append(cm.fine_estimate(cm.fine_registers(a)[None], cm.fine_registers(b))[0])
         assert np.mean(ratios) == pytest.approx(shared / (2 * size - shared), abs=0.03)
+        assert fine == pytest.approx([shared / (2 * size - shared)] * 60, abs=cm.FINE_SLACK)
