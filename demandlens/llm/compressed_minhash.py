@@ -128,6 +128,11 @@ def _promising(percent: int):
     return F.arrow_udf(compare, T.BooleanType()).asNondeterministic()
 
 
+def fine_slack(size: int) -> float:
+    """How far a fine estimate may fall short; in a small set, two shingles in one bucket weigh more."""
+    return FINE_SLACK + 2 / size
+
+
 def _fine(words_per_shingle: int):
     """Arrow UDF: text to its fine sketch."""
     def build(texts: pa.Array) -> pa.Array:
@@ -148,7 +153,7 @@ def _meet(percent: int):
         for k in np.flatnonzero(rows["asks"].to_numpy()):
             near = 100 * np.minimum(sizes_there, sizes[k]) >= percent * np.maximum(sizes_there, sizes[k])
             others = np.flatnonzero(near & (part_there != part[k]))
-            others = others[fine_estimate(sketches_there[others], sketches[k]) >= percent / 100 - FINE_SLACK]
+            others = others[fine_estimate(sketches_there[others], sketches[k]) >= percent / 100 - fine_slack(sizes[k])]
             left.append(np.minimum(ids_there[others], ids[k]))
             right.append(np.maximum(ids_there[others], ids[k]))
             waiting += len(others)

@@ -134,4 +134,4 @@ def test_registers_estimate_similarity():
             ratios.append(cm.estimate(equal, np.array([size]), np.array([size]))[0])
             fine.append(cm.fine_estimate(cm.fine_registers(a)[None], cm.fine_registers(b))[0])
         assert np.mean(ratios) == pytest.approx(shared / (2 * size - shared), abs=0.03)
-        assert fine == pytest.approx([shared / (2 * size - shared)] * 60, abs=cm.FINE_SLACK)
+        assert fine == pytest.approx([shared / (2 * size - shared)] * 60, abs=cm.fine_slack(size))
