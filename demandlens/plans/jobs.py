@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.operators import places
 from demandlens.operators import requests as rq
 from demandlens.operators import timeseries as ts
 from demandlens.operators.ordering import average_rank as _average_rank
@@ -27,6 +28,16 @@ def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.open_backlog(analysis_data(spark, data_dir).requests)
 
 
+def repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a closed request is soon followed by another one nearby, per service."""
+    return places.repeat_requests(analysis_data(spark, data_dir).unique_requests.rows())
+
+
+def recover_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely community of each request that lacks a community code."""
+    return places.recover_communities(analysis_data(spark, data_dir).unique_requests.rows())
+
+
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = analysis_data(spark, data_dir)
     return rq.valid_requests(data.requests).select(

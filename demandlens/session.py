@@ -146,6 +146,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The first line of a UTF-8 file, and whether it ends with a line feed alone or after a carriage return."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        data = b""
+        while b"\n" not in data and (part := bytes(stream.readNBytes(1 << 16))):
+            data += part
+    finally:
+        stream.close()
+    line = data.split(b"\n", 1)[0]
+    return line.removesuffix(b"\r").decode("utf-8"), "\r\n" if line.endswith(b"\r") else "\n"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new UTF-8 file; an existing one is an error."""
     fs, hpath = _fs(spark, path)
