@@ -117,7 +117,9 @@ def build_patterns(texts: Iterable[str | None], width: int = WINDOW) -> list[Pat
 
 
 def search_texts(column: pa.Array, patterns: list[Patterns], names: list[str]) -> pa.Array:
-    """For each text: its words, the indices of words inside occurrences, the items that occur."""
+    """For each text: its words, the indices of words inside occurrences, the names of the items that occur, each once."""
+    numbers: dict[str, int] = {}
+    same_name = [numbers.setdefault(name, k) for k, name in enumerate(names)]
     n_words, hits, hit_counts, found, found_counts = [], [], [], [], []
     for _, data, offsets in text_blocks(column):
         words, first = word_codes(data, offsets, ALPHANUMERIC)
@@ -129,7 +131,7 @@ def search_texts(column: pa.Array, patterns: list[Patterns], names: list[str]) -
             np.add.at(edges, ends + 1, -1)
             texts = np.searchsorted(first, ends, side="right") - 1
             for text, pattern in np.unique(np.stack([texts, which], axis=1), axis=0):
-                pairs.extend((text, item) for item in own.items[pattern])
+                pairs.extend((text, same_name[item]) for item in own.items[pattern])
         hit = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
         bounds = np.searchsorted(hit, first)
         hits.append(hit - np.repeat(first[:-1], np.diff(bounds)))

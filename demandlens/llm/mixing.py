@@ -61,20 +61,21 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
 
 def mix_sources(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", weights: Sequence[float] = (3.0, 1.0, 2.0), share: float = 1.5,
-                most: float = 2.0, seed: int = 20, bins: int = BINS) -> DataFrame:
+                most: float = 2.0, seed: int = 20, bins: int = BINS, carry: Sequence[str] = ()) -> DataFrame:
     """How many words the mix takes from each document.
 
     Returns ``id_column``, ``size`` (words), ``source_size``, ``target`` (of the
     document's source) and ``taken`` (words, repeats counted), one row per input row.
     A null text has size 0; a null source is a source.  The draw depends on ``seed``
     and the id alone, so reruns agree.  The document at which the budget ends is
-    taken if at least half of it fits.
+    taken if at least half of it fits.  Columns named in ``carry`` are returned as they
+    are, for instance a key that tells rows with the same id apart.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column).cast("string")), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     key = -F.ln(draw) / text_quality(F.col(text_column))
     rows, _ = store(documents.select(
         F.col(id_column).alias("_id"), F.col(source_column).alias("source"),
-        word_count(F.col(text_column)).alias("size"), key.alias("_key")), "mix-sizes")
+        word_count(F.col(text_column)).alias("size"), key.alias("_key"), *carry), "mix-sizes")
     rows = rows.withColumn("_bin", F.floor(F.lit(bins) * F.col("_key") / (F.lit(1.0) + F.col("_key"))).cast("int"))
     # one row per source and bin; the bins are a parameter, so this table stays small
     filled = rows.groupBy("source", "_bin").agg(F.sum("size").alias("_words"))
@@ -90,11 +91,11 @@ def mix_sources(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     plan = plan.select("*", F.when(F.col("_before") + F.col("_words") <= F.col("_rest"), 1)
                        .when(F.col("_before") >= F.col("_rest"), 0).alias("_whole"))
     placed = rows.join(plan, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_bin") == F.col("_at"))).select(
-        "_id", "source", "size", "_key", "source_size", "target", "_epochs", "_rest", "_before", "_whole")
+        "_id", "source", "size", "_key", "source_size", "target", "_epochs", "_rest", "_before", "_whole", *carry)
     split = placed.filter(F.col("_whole").isNull())
     ranked = Window.partitionBy("source").orderBy("_key", "_id").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.col("_before") + F.coalesce(F.sum("size").over(ranked), F.lit(0)) + F.col("size") / 2
     split = split.withColumn("_whole", F.when(reached <= F.col("_rest"), 1).otherwise(0))
     return placed.filter(F.col("_whole").isNotNull()).unionByName(split).select(
         F.col("_id").alias(id_column), "size", "source_size", "target",
-        (F.col("size") * (F.col("_epochs") + F.col("_whole"))).alias("taken"))
+        (F.col("size") * (F.col("_epochs") + F.col("_whole"))).alias("taken"), *carry)

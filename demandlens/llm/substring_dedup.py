@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,19 +236,23 @@ def keep_rest(width: int):
     return F.arrow_udf(build, RESULT).asNondeterministic()
 
 
+def _row_key(id_column: str, text: Column) -> Column:
+    return F.xxhash64(F.col(id_column).cast("long"), text)
+
+
 def repeated_passages(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                       width: int = WIDTH, passes: int = PASSES) -> tuple[DataFrame, DataFrame]:
     """Find every byte covered by a string of ``width`` bytes that also starts elsewhere.
 
-    Returns two tables with ``key`` (the id; for a null id a hash of the text): the texts
+    Returns two tables with ``key`` (a hash of id and text): the texts
     that may hold repeats, and the removed byte ranges (64-bit start and end pairs) of
     those that do, one row per pass.  Texts are UTF-8, a null is empty, and strings do
-    not cross texts.  Ids are integers and name one text each; repeated rows are copies.
+    not cross texts.  Ids are integers; rows that repeat both id and text count as one.
     """
     spark = documents.sparkSession
     ship_library(spark)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = documents.select(F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text)).alias("key"), text.alias("text"))
+    texts = documents.select(_row_key(id_column, text).alias("key"), text.alias("text"))
     long_enough = texts.filter(F.octet_length("text") >= width)
     size = long_enough.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 48
@@ -279,7 +283,7 @@ def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_colu
         "key", keep_rest(width)("text", "ranges").alias("r")).select("key", "r.*")
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = documents.select(
-        F.col(id_column).alias("_id"), F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text)).alias("key"),
+        F.col(id_column).alias("_id"), _row_key(id_column, text).alias("key"),
         F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("_whole"))
     return rows.join(cut, "key", "left").select(
         F.col("_id").alias(id_column), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),

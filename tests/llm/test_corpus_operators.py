@@ -114,13 +114,14 @@ def benchmark_words(text: str | None) -> list[str]:
 @pytest.mark.parametrize("pattern_bytes", [1 << 24, 200])
 def test_benchmark_search_matches_brute_force(spark, values, pattern_bytes):
     items = [values[35], "One", "", None, " ".join((values[33] or "").split()[8:30]), values[35], "not there at all"]
-    bench = spark.createDataFrame([(k, t) for k, t in enumerate(items)] + [(0, items[0])], "item_id long, text string")
+    repeated = [(0, items[0]), (1, "One two")]  # the same row again, and another text of the same item
+    bench = spark.createDataFrame([*enumerate(items), *repeated], "item_id long, text string")
     found = decontamination.find_benchmark(frame(spark, values), bench, output="found", pattern_bytes=pattern_bytes).collect()
     assert len(found) == len(values)
     some = 0
     for r in found:
         words, hits, names = benchmark_words(values[r.doc_id]), set(), set()
-        for k, item in enumerate(items):
+        for k, item in [*enumerate(items), *repeated]:
             own = benchmark_words(item)
             width = min(13, len(own))
             windows = {tuple(own[i:i + width]) for i in range(len(own) - width + 1)} if own else set()
@@ -129,7 +130,7 @@ def test_benchmark_search_matches_brute_force(spark, values, pattern_bytes):
                     hits |= set(range(i, i + width))
                     names.add(str(k))
         some += bool(hits)
-        assert (r.found.n_words, r.found.hits, set(r.found["items"])) == (len(words), sorted(hits), names)
+        assert (r.found.n_words, r.found.hits, sorted(r.found["items"])) == (len(words), sorted(hits), sorted(names))
     assert some > 5
 
 
@@ -151,6 +152,12 @@ def test_repeated_passages_match_brute_force(spark, values):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    rows = [(1, "x" * 40), (1, "q" + "abcdefghijklmnopqrst" * 2), (None, "short"), (2, "abcdefghijklmnopqrst")]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), width=20, passes=2).collect()
+    assert sorted((r.n_bytes, r.n_removed) for r in got) == [(5, 0), (20, 20), (40, 40), (41, 40)]
+
+
 @pytest.mark.parametrize("limit", [1, 13, 75, 181, 350])
 def test_difference_cover_holds_every_difference(limit):
     period, cover = substring_dedup.difference_cover(limit)
