@@ -21,10 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles: the one with the smallest id."""
+    """One document of each group that shares 80% of its five-word shingles: the one with the smallest id.
+
+    Of rows that repeat an id, one stays; rows without an id all stay.
+    """
     groups = jaccard_join.similar_components(docs)
     copies = groups.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,11 +39,24 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return found.filter(~decontamination.is_contaminated(F.col("_found"))).select(docs.columns)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
-    taken = mixing.mix_sources(docs).filter("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(docs.columns)
+    """Each document as often as the mix takes it: not at all, once or twice.
+
+    Rows are told apart by a key of their own, written with them, so repeated and missing
+    ids neither multiply nor lose documents.
+    """
+    row, times = unused_name(docs, "_row"), unused_name(docs, "_times")
+    keyed, _ = store(docs.withColumn(row, F.monotonically_increasing_id()), "mix-documents")
+    taken = mixing.mix_sources(keyed, carry=[row]).filter("taken > 0").select(row, (F.col("taken") / F.col("size")).cast("int").alias(times))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col(times)))
+    return keyed.join(taken, row).select(*docs.columns, repeats.alias(times)).select(docs.columns)
 
 
 def write_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
