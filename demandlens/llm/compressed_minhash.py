@@ -10,8 +10,8 @@ estimate takes off again.
 1. Equal sets become one representative.
 2. ``ROWS`` registers at a time form bands.  Sets with an equal band meet in a group; two
    sets at 0.8 share no band with a probability of 5e-13.
-3. Members are compared with the first of their group, which settles large groups of
-   near copies with one comparison each, and linked ones are joined into components.
+3. Each member is compared with the smallest id that it meets, which settles large groups
+   of near copies with one comparison each, and linked ones are joined into components.
 4. Members outside the largest component of their group are compared with all members of
    other components.  Families of edited copies hold many pairs just below the threshold,
    which these registers cannot tell from links, so such members get a finer sketch of
@@ -235,7 +235,10 @@ def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     test, promising = similar(words_per_shingle, percent), _promising(percent)
 
     sides = [described.select(*[F.col(c).alias(f"{c}_{side}") for c in described.columns]) for side in ("a", "b")]
-    to_first = groups.filter("id != first").select(F.col("id").alias("id_a"), F.col("first").alias("id_b")).distinct()
+    # one comparison a member; a group of two holds no other pair and is settled here as well
+    others = groups.filter("id != first")
+    to_first = others.groupBy("id").agg(F.min("first").alias("first")).unionByName(
+        others.filter("members = 2").select("id", "first")).select(F.col("id").alias("id_a"), F.col("first").alias("id_b")).distinct()
     near = to_first.join(sides[0], "id_a").join(sides[1], "id_b").filter(
         100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).filter(
         promising("registers_a", "registers_b", "size_a", "size_b"))
