@@ -11,7 +11,8 @@ estimate takes off again.
 2. ``ROWS`` registers at a time form bands.  Sets with an equal band meet in a group; two
    sets at 0.8 share no band with a probability of 5e-13.
 3. Each member is compared with the smallest id that it meets, which settles large groups
-   of near copies with one comparison each, and linked ones are joined into components.
+   of near copies with one comparison each.  Those still apart are compared with the first
+   of each of their groups, and linked ones are joined into components.
 4. Members outside the largest component of their group are compared with all members of
    other components.  Families of edited copies hold many pairs just below the threshold,
    which these registers cannot tell from links, so such members get a finer sketch of
@@ -235,15 +236,25 @@ def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     test, promising = similar(words_per_shingle, percent), _promising(percent)
 
     sides = [described.select(*[F.col(c).alias(f"{c}_{side}") for c in described.columns]) for side in ("a", "b")]
-    # one comparison a member; a group of two holds no other pair and is settled here as well
+    sides = [described.select(*[F.col(c).alias(f"{c}_{side}") for c in described.columns]) for side in ("a", "b")]
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs (id, first) that are similar: by size, then by registers, then by whole texts."""
+        both = pairs.select(F.col("id").alias("id_a"), F.col("first").alias("id_b")).join(sides[0], "id_a").join(sides[1], "id_b")
+        near = both.filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).filter(
+            promising("registers_a", "registers_b", "size_a", "size_b"))
+        return _confirmed(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), texts, test)
+
     others = groups.filter("id != first")
-    to_first = others.groupBy("id").agg(F.min("first").alias("first")).unionByName(
-        others.filter("members = 2").select("id", "first")).select(F.col("id").alias("id_a"), F.col("first").alias("id_b")).distinct()
-    near = to_first.join(sides[0], "id_a").join(sides[1], "id_b").filter(
-        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).filter(
-        promising("registers_a", "registers_b", "size_a", "size_b"))
-    links, links_path = store(_confirmed(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), texts, test), "links")
-    parts, parts_path = connected_components(links, "a", "b")
+    links, links_path = store(linked(others.groupBy("id").agg(F.min("first").alias("first"))), "links")
+    early, early_path = connected_components(links, "a", "b")
+    # most members are settled now; only those still apart from another group's first are compared with it
+    part = lambda name: early.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
+    apart = others.select("id", "first").distinct().join(part("id"), "id", "left").join(part("first"), "first", "left").filter(
+        F.coalesce("_id", "id") != F.coalesce("_first", "first"))
+    later, later_path = store(linked(apart.select("id", "first")), "links")
+    parts, parts_path = connected_components(
+        early.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(later), "a", "b")
 
     labelled, labelled_path = store(groups.filter("members > 2").join(parts.withColumnRenamed("node", "id"), "id", "left").select(
         "group", "id", F.coalesce("component", "id").alias("component")), "labelled")
@@ -260,7 +271,7 @@ def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
 
     named, _ = store(sets.select("digest", "size", "id").join(whole.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", "size", F.coalesce("component", "id").alias("component_id")), "components")
-    discard(spark, sets_path, groups_path, texts_path, links_path, parts_path, labelled_path, cells_path, fine_path, more_path)
+    discard(spark, sets_path, groups_path, texts_path, links_path, early_path, later_path, parts_path, labelled_path, cells_path, fine_path, more_path)
     return sketches.select("id", "digest", "size").join(named, ["digest", "size"], "left").select(
         F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
