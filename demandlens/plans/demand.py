@@ -235,6 +235,14 @@ def _labelled(spark: SparkSession, data_dir: str):
     return _memo(spark, data_dir, "high_demand_splits", build)
 
 
+def high_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the training threshold, and how many in-season test days reach it."""
+    (_, _, test), threshold, _ = _labelled(spark, data_dir)
+    return test.agg(
+        F.lit(threshold).alias("threshold"), F.count(F.lit(1)).alias("test_days"),
+        F.count_if(F.col("high_demand") == 1).alias("positive_test_days"), F.avg("high_demand").alias("prevalence"))
+
+
 def _ap(df: DataFrame) -> float:
     scored = md.positive_probability(df)
     return mt.average_precision(scored, "high_demand", "score").first()[0]

@@ -116,6 +116,9 @@ def results_document(spark: SparkSession, data_dir: str) -> DataFrame:
         _rows(demand.poisson_effects(spark, data_dir).limit(10)).alias("top_poisson_effects"),
         _rows(rates.filter(F.col("end") == "slowest")).alias("slowest_services"),
         _rows(rates.filter(F.col("end") == "fastest")).alias("fastest_services"),
+        _rows(closure.slow_rate_by_source(spark, data_dir)).alias("slow_rates_by_channel"),
+        _rows(closure.split_summary(spark, data_dir)).alias("closure_splits"),
+        _rows(demand.high_demand_summary(spark, data_dir)).alias("high_demand_days"),
         _rows(community.k_sweep(spark, data_dir)).alias("k_selection"),
         _rows(community.cluster_profiles(spark, data_dir)).alias("cluster_profiles"),
         _rows(community.community_summary(spark, data_dir)).alias("community_summary"),

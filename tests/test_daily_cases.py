@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from demandlens.functions.calendar import calendar_columns, freeze_thaw
+from demandlens.plans import demand, jobs
 from demandlens.operators import timeseries as ts
 
 
@@ -37,3 +38,11 @@ def test_daily_join_keeps_the_spine(spark):
                                    "date date, request_count long")
     out = {r["date"].day: r["request_count"] for r in ts.join_daily_covariates(spine, counts).collect()}
     assert out == {1: 0, 2: 5, 3: 0}
+
+
+def test_high_demand_summary_counts_test_days(spark, sf_small):
+    days = [r for r in jobs.high_demand_label(spark, sf_small).collect() if r.date.year == 2025]
+    row = demand.high_demand_summary(spark, sf_small).first()
+    assert row.threshold == jobs.high_demand_threshold(spark, sf_small).first().threshold
+    assert (row.test_days, row.positive_test_days) == (len(days), sum(r.high_demand for r in days))
+    assert row.prevalence == row.positive_test_days / row.test_days

@@ -34,7 +34,7 @@ def test_odds_ratios_are_exponentials(spark, sf_small):
 def test_poisson_gradient(spark, sf_small):
     result = demand.forecast(spark, sf_small)
     alpha = result.poisson.params["alpha"]
-    train = demand.with_features(demand.splits(spark, sf_small).train, demand.FULL, True)
+    train = demand.with_features(demand.splits(spark, sf_small).train, demand.FULL)
     rows = train.select("features", "label").collect()
     x = np.array([r[0].toArray() for r in rows])
     y = np.array([r[1] for r in rows])
