@@ -18,8 +18,10 @@ estimate takes off again.
    which these registers cannot tell from links, so such members get a finer sketch of
    one byte a bucket.  Groups are split into blocks: members of the largest component are
    read once per block of the others, however large it is.
-5. Pairs whose corrected estimate comes near the threshold are confirmed on the shingles
-   of the whole texts before they count.
+5. Pairs whose corrected estimate comes near the threshold are confirmed on their full
+   sets of shingles before they count.  Members of a block bring these sets along, so that
+   pairs are settled where they meet and one link per pair of components leaves the task.
+   Sets of more than ``CARRIED`` shingles stay behind; their pairs are confirmed by a join.
 """
 
 from __future__ import annotations
@@ -48,6 +50,9 @@ SLACK = 0.3
 FINE_BUCKETS = 1024
 FINE_SLACK = 0.08
 PAIRS_AT_ONCE = 1 << 18
+#: With two blocks to a task, the sets that come along take at most 64 MB.
+CARRIED = 2048
+FINE = T.StructType([T.StructField("fine", T.BinaryType()), T.StructField("codes", T.BinaryType())])
 SKETCH = T.StructType([T.StructField("size", T.IntegerType()), T.StructField("digest", T.BinaryType()),
                        T.StructField("registers", T.BinaryType())])
 #: For every bucket, the order in which it looks at the others when it is empty.
@@ -134,35 +139,66 @@ def fine_slack(size: int) -> float:
     return FINE_SLACK + 2 / size
 
 
-def _fine(words_per_shingle: int):
-    """Arrow UDF: text to its fine sketch."""
+def _fine(words_per_shingle: int, carried: int):
+    """Arrow UDF: text to its fine sketch and its shingle codes; no codes if there are more than ``carried``."""
     def build(texts: pa.Array) -> pa.Array:
-        return pa.array([fine_registers(codes).tobytes() for codes in shingle_sets(texts, words_per_shingle)], pa.binary())
+        fine, whole = [], []
+        for codes in shingle_sets(texts, words_per_shingle):
+            fine.append(fine_registers(codes).tobytes())
+            whole.append(codes.tobytes() if len(codes) <= carried else b"")
+        return pa.StructArray.from_arrays([pa.array(fine, pa.binary()), pa.array(whole, pa.binary())], FINE.names)
+
+    return F.arrow_udf(build, FINE).asNondeterministic()
 
-    return F.arrow_udf(build, T.BinaryType()).asNondeterministic()
+
+def shared_codes(one: np.ndarray, many: list[np.ndarray]) -> np.ndarray:
+    """How many codes each of ``many`` sets has in common with ``one``.  All are sorted, distinct and not empty."""
+    codes = np.concatenate(many)
+    found = one[np.minimum(np.searchsorted(one, codes), len(one) - 1)] == codes
+    return np.add.reduceat(found, np.cumsum([0] + [len(m) for m in many[:-1]]), dtype=np.int64)
 
 
 def _meet(percent: int):
-    """Promising pairs of a cell: each row that asks against each row that answers, in different components."""
+    """Compare each row of a cell that asks with each row that answers, if their components differ.
+
+    Returns pairs (a, b) with ``sure``: true for a link confirmed on both full sets, false
+    for a promising pair that is still to be confirmed.  A link makes one of two components,
+    so a cell has fewer sure links than components.
+    """
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, part, sizes = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["size"].to_numpy()
+        ids, part, sizes = rows["id"].to_numpy(), rows["component"].to_numpy().copy(), rows["size"].to_numpy().astype(np.int64)
         sketches = np.frombuffer(b"".join(rows["fine"].to_pylist()), dtype=np.uint8).reshape(len(rows), FINE_BUCKETS)
+        codes = [np.frombuffer(c, dtype=np.uint64) for c in rows["codes"].to_pylist()]
+        whole = np.array([len(c) > 0 for c in codes])
         answers = np.flatnonzero(rows["answers"].to_numpy())
-        ids_there, part_there, sizes_there = ids[answers], part[answers], sizes[answers]
-        sketches_there = sketches[answers]
-        left, right, waiting = [], [], 0
+        sizes_there, sketches_there = sizes[answers], sketches[answers]
+        left, right, sure = [], [], []
+
+        def batch() -> pa.RecordBatch:
+            a, b = ids[np.array(left, dtype=np.int64)], ids[np.array(right, dtype=np.int64)]
+            return pa.record_batch([np.minimum(a, b), np.maximum(a, b), pa.array(sure, pa.bool_())], ["a", "b", "sure"])
+
         for k in np.flatnonzero(rows["asks"].to_numpy()):
             near = 100 * np.minimum(sizes_there, sizes[k]) >= percent * np.maximum(sizes_there, sizes[k])
-            others = np.flatnonzero(near & (part_there != part[k]))
-            others = others[fine_estimate(sketches_there[others], sketches[k]) >= percent / 100 - fine_slack(sizes[k])]
-            left.append(np.minimum(ids_there[others], ids[k]))
-            right.append(np.maximum(ids_there[others], ids[k]))
-            waiting += len(others)
-            if waiting > PAIRS_AT_ONCE:
-                yield pa.record_batch([np.concatenate(left), np.concatenate(right)], ["a", "b"])
-                left, right, waiting = [], [], 0
-        if waiting:
-            yield pa.record_batch([np.concatenate(left), np.concatenate(right)], ["a", "b"])
+            near = np.flatnonzero(near & (part[answers] != part[k]))
+            near = near[fine_estimate(sketches_there[near], sketches[k]) >= percent / 100 - fine_slack(sizes[k])]
+            others = answers[near]
+            known = whole[others] & whole[k]
+            open_pairs, others = others[~known], others[known]
+            if len(others):
+                both = shared_codes(codes[k], [codes[o] for o in others])
+                others = others[100 * both >= percent * (sizes[others] + sizes[k] - both)]
+                others = others[np.unique(part[others], return_index=True)[1]]
+                for other in others:
+                    part[part == part[other]] = part[k]
+            left += [k] * (len(open_pairs) + len(others))
+            right += [*open_pairs, *others]
+            sure += [False] * len(open_pairs) + [True] * len(others)
+            if len(left) > PAIRS_AT_ONCE:
+                yield batch()
+                left, right, sure = [], [], []
+        if left:
+            yield batch()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, ["group", "cell"]):
@@ -235,7 +271,6 @@ def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     texts, texts_path = store(rows.join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
     test, promising = similar(words_per_shingle, percent), _promising(percent)
 
-    sides = [described.select(*[F.col(c).alias(f"{c}_{side}") for c in described.columns]) for side in ("a", "b")]
     sides = [described.select(*[F.col(c).alias(f"{c}_{side}") for c in described.columns]) for side in ("a", "b")]
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -260,18 +295,20 @@ def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
         "group", "id", F.coalesce("component", "id").alias("component")), "labelled")
     cells, cells_path = store(_cells(labelled), "cells")
     fine, fine_path = store(texts.join(cells.select("id").distinct(), "id", "left_semi").select(
-        "id", _fine(words_per_shingle)("text").alias("fine")), "fine")
+        "id", _fine(words_per_shingle, CARRIED)("text").alias("f")).select("id", "f.*"), "fine")
     dealt = cells.join(fine, "id").join(sets.select("id", "size"), "id").select(
-        "group", "cell", "id", "component", "size", "fine", "asks", "answers")
-    candidates = dealt.repartition("group", "cell").sortWithinPartitions("group", "cell").mapInArrow(
-        _meet(percent), "a long, b long").distinct()
-    more, more_path = store(_confirmed(candidates, texts, test), "links")
-    everything = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+        "group", "cell", "id", "component", "size", "fine", "codes", "asks", "answers")
+    met, met_path = store(dealt.repartition("group", "cell").sortWithinPartitions("group", "cell").mapInArrow(
+        _meet(percent), "a long, b long, sure boolean"), "met")
+    more, more_path = store(_confirmed(met.filter("NOT sure").select("a", "b").distinct(), texts, test), "links")
+    everything = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more).unionByName(
+        met.filter("sure").select("a", "b"))
     whole, _ = connected_components(everything, "a", "b")
 
     named, _ = store(sets.select("digest", "size", "id").join(whole.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", "size", F.coalesce("component", "id").alias("component_id")), "components")
-    discard(spark, sets_path, groups_path, texts_path, links_path, early_path, later_path, parts_path, labelled_path, cells_path, fine_path, more_path)
+    discard(spark, sets_path, groups_path, texts_path, links_path, early_path, later_path, parts_path, labelled_path, cells_path, fine_path,
+            met_path, more_path)
     return sketches.select("id", "digest", "size").join(named, ["digest", "size"], "left").select(
         F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,9 +92,10 @@ def test_draw_settles_ties_and_repeated_rows(spark, monkeypatch):
     assert importance.draw_like_target(docs.filter("false"), docs).count() == 0
 
 
-@pytest.mark.parametrize("block", [2048, 3])
-def test_near_copies_match_all_pairs(spark, block, monkeypatch):
+@pytest.mark.parametrize("block,carried", [(2048, 2048), (3, 2048), (3, 6), (2048, 0)])
+def test_near_copies_match_all_pairs(spark, block, carried, monkeypatch):
     monkeypatch.setattr(cm, "BLOCK_ROWS", block)
+    monkeypatch.setattr(cm, "CARRIED", carried)
     data = texts() + ["a b c d", "a b c d e", "b c d e", "a b c d e f", "A  b"]
     sets = [shingles(t, 2) for t in data]
     least, changed = list(range(len(data))), True
@@ -108,7 +110,7 @@ def test_near_copies_match_all_pairs(spark, block, monkeypatch):
     got = cm.near_copies(frame(spark, data), words_per_shingle=2).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(sets[k]), least[k]) for k in range(len(data))}
     assert len(got) == len(data)
-    if block == 3:
+    if carried == 0:
         assert cm.near_copies(frame(spark, ["x"]).filter("false")).count() == 0
 
 
@@ -123,6 +125,34 @@ def test_every_member_meets_all_other_components(spark, monkeypatch):
     assert not any(c.group == 2 for c in cells)
 
 
+def test_a_cell_settles_its_pairs_with_few_links():
+    rng = np.random.default_rng(8)
+    base, members = np.unique(rng.integers(0, 1 << 63, 200, dtype=np.uint64)), []
+    for k in range(120):  # edited copies: pairs lie on both sides of the threshold
+        kept = rng.random(len(base)) > rng.choice([0.02, 0.1, 0.13])
+        members.append(np.unique(np.append(base[kept], rng.integers(0, 1 << 63, 8, dtype=np.uint64))))
+    n = len(members)
+    rows = pa.table({
+        "group": [1] * n, "cell": [0] * n, "id": np.arange(n), "component": np.arange(n), "size": [len(m) for m in members],
+        "fine": [cm.fine_registers(m).tobytes() for m in members],
+        "codes": [m.tobytes() if k % 10 else b"" for k, m in enumerate(members)], "asks": [True] * n, "answers": [True] * n})
+    met = pa.Table.from_batches(cm._meet(80)(iter(rows.to_batches()))).to_pylist()
+    linked = {(a, b) for a in range(n) for b in range(a + 1, n) for both in [len(np.intersect1d(members[a], members[b]))]
+              if 100 * both >= 80 * (len(members[a]) + len(members[b]) - both)}
+    sure = [(r["a"], r["b"]) for r in met if r["sure"]]
+    assert set(sure) <= linked and len(sure) < n
+    assert all(r["a"] % 10 == 0 or r["b"] % 10 == 0 for r in met if not r["sure"])
+    found = linked & {(r["a"], r["b"]) for r in met}
+
+    def parts(links):
+        label = list(range(n))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {frozenset(k for k in range(n) if label[k] == x) for x in label}
+
+    assert parts(found) == parts(linked) and len(linked) > 2 * n
+
+
 def test_registers_estimate_similarity():
     rng = np.random.default_rng(3)
     for size, shared in ((6, 5), (40, 32), (3000, 2000), (3000, 0)):
