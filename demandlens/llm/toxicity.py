@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from demandlens.llm.textarrays import LOWER, Fingerprints, text_blocks
 from demandlens.session import ship_library
 
-# bytes; the longest reach from the blank before a word into its stem
-SIZES = (4, 6, 8)
+# bytes; of six choices the one with the fewest errors in cross-validation
+SIZES = (5, 7, 9)
 SLOT_BITS = 22
 TRAINING_ROWS = 12_000
 BLOCK = 1 << 18
