@@ -248,6 +248,14 @@ def test_neighbouring_numbers_are_proposed_apart(spark):
     assert {text[s.start:s.end] for s in found.personal_data.spans} >= {"+1 (826) 555-4081", "7536784127813050"}
 
 
+def test_look_alikes_are_learnt_where_numbers_are_rare(spark):
+    # Invented numbers, in one document of twenty.
+    rows = [(k, f"call +49 30 {1000000 + 7919 * k} ref {10 ** 11 + 7 * k}" if k % 20 == 0 else "no number") for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert pii.fit_look_alikes(docs, sample_rows=2, rounds=2) is not None
+    assert pii.fit_look_alikes(docs.filter("text = 'no number'"), sample_rows=2) is None
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "ve", "lu", "ka"]) for _ in range(rng.randint(1, 4)))
