@@ -59,7 +59,8 @@ def label_distance_sums(points: DataFrame, n_labelings: int, key: str = "comm_co
     ship_library(points.sparkSession)
     n = points.count()
     blocks = block_count(n, block_size)
-    block = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks))
+    # an int like the other side's numbers: Spark deals equal ints and bigints to different tasks
+    block = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
     base = points.select(key, "features", "labels", block.alias("_block"))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = base.select(key, "features", "labels", F.col("_block").alias("a"), others.alias("b"))

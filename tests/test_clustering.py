@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandlens.operators import geometry as geo
 from demandlens.operators import kmeans as kmn
 from demandlens.operators import metrics as mt
 from demandlens.operators import ward
@@ -94,6 +95,27 @@ def test_ward_breaks_ties_alike_in_all_block_sizes(spark):
     assert cuts[0] == cuts[1]
 
 
+@pytest.fixture
+def tasks_stay_apart(spark):
+    """Small shuffle partitions are not merged into one task, as with large tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_silhouette_is_the_same_in_small_blocks(spark, tasks_stay_apart):
+    pts = _points(spark, seed=5, spread=1.8).withColumn("labels", F.array(F.col("truth")))
+    whole, blocks = (geo.silhouette_by_labeling(pts, 1, block_size=b).first() for b in (2048, 7))
+    x, labels = (np.array([r[c] for r in pts.collect()]) for c in ("features", "truth"))
+    distances = np.linalg.norm(x[:, None] - x[None], axis=2)
+    sums = np.stack([distances[:, labels == c].sum(1) for c in range(3)], axis=1)
+    own = labels[:, None] == np.arange(3)
+    inner, outer = sums[own] / 9, np.where(own, np.inf, sums / 10).min(axis=1)
+    expected = ((outer - inner) / np.maximum(inner, outer)).mean()
+    assert whole["silhouette"] == pytest.approx(expected)
+    assert blocks["silhouette"] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("codes", [[], ["AAAA"]], ids=len)
 def test_community_queries_with_few_communities(spark, sf_tiny, tmp_path, codes):
     """Invented requests: each given community asks often enough in every year to be profiled."""
