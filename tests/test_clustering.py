@@ -116,6 +116,12 @@ def test_silhouette_is_the_same_in_small_blocks(spark, tasks_stay_apart):
     assert blocks["silhouette"] == pytest.approx(expected)
 
 
+def test_ward_is_the_same_in_small_blocks(spark, tasks_stay_apart):
+    pts = _points(spark, seed=5, spread=1.8).select("comm_code", "features")
+    cuts = [sorted(map(tuple, ward.ward_labels(pts, 3, block_size=b).collect())) for b in (7, 2048)]
+    assert cuts[0] == cuts[1]
+
+
 @pytest.mark.parametrize("codes", [[], ["AAAA"]], ids=len)
 def test_community_queries_with_few_communities(spark, sf_tiny, tmp_path, codes):
     """Invented requests: each given community asks often enough in every year to be profiled."""
