@@ -120,6 +120,16 @@ def _seed_centres(points: DataFrame, ks: np.ndarray, d: int) -> np.ndarray:
     return np.where(chosen[:, :, None], centers, centers[:, :1])
 
 
+def _dealt(points: DataFrame, seed: int) -> DataFrame:
+    """The points with their hashes, in enough tasks for all cores.
+
+    A small table comes from one file, which a single task would read in every pass.
+    """
+    hashed = points.select("comm_code", "features", F.xxhash64("comm_code", F.lit(seed)).alias("_hash"))
+    tasks = min(points.sparkSession.sparkContext.defaultParallelism, -(-points.count() // CHUNK))
+    return hashed.repartition(tasks, "comm_code") if tasks > 1 else hashed.coalesce(1)
+
+
 def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
              max_passes: int = MAX_PASSES) -> RunSet:
     """Run ``restarts`` seeded k-means fits for every k in ``ks``, all in the same passes.
@@ -129,8 +139,7 @@ def fit_runs(points: DataFrame, ks: Sequence[int], restarts: int, seed: int,
     """
     spark = points.sparkSession
     ship_library(spark)
-    staged = points.select("comm_code", "features",
-                           F.xxhash64("comm_code", F.lit(seed)).alias("_hash")).persist()
+    staged = _dealt(points, seed).persist()
     d = len(staged.first()["features"])
     run_k = np.repeat(np.asarray(list(ks), dtype=int), restarts)
     runs = len(run_k)

@@ -80,6 +80,13 @@ def test_ward_matches_direct_agglomeration(spark):
         assert pairs_same.all()
 
 
+def test_kmeans_passes_use_several_tasks(spark):
+    one_file = spark.range(3 * kmn.CHUNK).select(
+        F.col("id").cast("string").alias("comm_code"), F.array(F.col("id").cast("double")).alias("features")).coalesce(1)
+    assert kmn._dealt(one_file, 1).rdd.getNumPartitions() == 3
+    assert kmn._dealt(one_file.limit(9), 1).rdd.getNumPartitions() == 1
+
+
 def test_kmeans_with_few_points(spark):
     pts = spark.createDataFrame([("a", [0.0, 1.0]), ("b", [2.0, 1.0]), ("c", [2.0, 1.0])],
                                 "comm_code string, features array<double>")
