@@ -25,7 +25,7 @@ from demandlens.operators.requests import (
     valid_requests,
 )
 from demandlens.plans.context import analysis_data
-from demandlens.sources.materialize import materialize, overwrite_table
+from demandlens.sources.materialize import is_complete, materialize, overwrite_table
 
 
 def _counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,12 +45,13 @@ def fitted_vocabulary(spark: SparkSession, data_dir: str) -> dict[str, list[str]
 def features(spark: SparkSession, data_dir: str, window: tuple[int, int] = pf.FULL_WINDOW,
              min_total: int = pf.MIN_TOTAL) -> DataFrame:
     """Long-form entity features of one window, written once per folder and parameters."""
-    services, agencies = _counts(spark, data_dir)
-    vocab = fitted_vocabulary(spark, data_dir)
-    out = pf.entity_features(services, agencies, vocab, window, min_total)
+    vocab = _memo(spark, data_dir, "community_vocabulary", lambda: fitted_vocabulary(spark, data_dir))
     path = analysis_data(spark, data_dir).path("entity_features", window, min_total,
                                                sorted(vocab.items()))
-    return materialize(spark, out, path)
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    services, agencies = _counts(spark, data_dir)
+    return materialize(spark, pf.entity_features(services, agencies, vocab, window, min_total), path)
 
 
 def scaled_points(long: DataFrame) -> DataFrame:
@@ -302,13 +303,24 @@ def _ari_against(a: DataFrame, b: DataFrame) -> float:
     return mt.adjusted_rand_index(joined, "x", "y").first()["ari"]
 
 
+def _reclustered(spark: SparkSession, data_dir: str, name: str, points: DataFrame, k: int) -> DataFrame:
+    """k-means labels of other points than the main ones.
+
+    Points and labels are read several times each, so both are written first.
+    """
+    data = analysis_data(spark, data_dir)
+    points = materialize(spark, points, data.path(f"{name}_points", k))
+    labels = kmn.kmeans(points, [k], RESTARTS, SEED).select("comm_code", "cluster")
+    return materialize(spark, labels, data.path(f"{name}_labels", k, RESTARTS, SEED))
+
+
 def composition_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recluster on share features alone at the chosen k and compare with the main labels."""
     def build():
         sw = sweep(spark, data_dir)
-        labels = kmn.kmeans(_share_points(features(spark, data_dir)), [sw.chosen], RESTARTS, SEED)
+        labels = _reclustered(spark, data_dir, "composition", _share_points(features(spark, data_dir)), sw.chosen)
         return spark.createDataFrame(
-            [(sw.chosen, _ari_against(sw.assignments(), labels.select("comm_code", "cluster")))],
+            [(sw.chosen, _ari_against(sw.assignments(), labels))],
             "k int, composition_ari double")
 
     return _memo(spark, data_dir, "composition_stability", build)
@@ -327,8 +339,8 @@ def temporal_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         n = common.count()
         if n <= sw.chosen:
             return spark.createDataFrame([(sw.chosen, None)], "k int, temporal_ari double")
-        a = kmn.kmeans(scaled_points(early), [sw.chosen], RESTARTS, SEED).select("comm_code", "cluster")
-        b = kmn.kmeans(scaled_points(late), [sw.chosen], RESTARTS, SEED).select("comm_code", "cluster")
+        a = _reclustered(spark, data_dir, "early", scaled_points(early), sw.chosen)
+        b = _reclustered(spark, data_dir, "late", scaled_points(late), sw.chosen)
         return spark.createDataFrame([(sw.chosen, _ari_against(a, b))], "k int, temporal_ari double")
 
     return _memo(spark, data_dir, "temporal_stability", build)

@@ -154,3 +154,18 @@ def test_community_queries_with_few_communities(spark, sf_tiny, tmp_path, codes)
     for query in (community.sampled_silhouette, community.ward_agreement, community.composition_stability,
                   community.temporal_stability, community.adjusted_rand_index):
         assert len(query(spark, folder).collect()) == 1
+
+
+def test_reclustering_reads_written_points(spark, sf_tiny, monkeypatch):
+    plans = []
+    real = community.kmn.kmeans
+
+    def watched(points, *args):
+        plans.append(points._jdf.queryExecution().optimizedPlan().toString())
+        return real(points, *args)
+
+    monkeypatch.setattr(community.kmn, "kmeans", watched)
+    long = spark.range(40).selectExpr("cast(id % 20 AS string) AS comm_code", "concat('f', id div 20) AS feature", "id % 7 AS value")
+    labels = community._reclustered(spark, sf_tiny, "test", community.scaled_points(long), 2)
+    assert labels.count() == 20 and len(labels.inputFiles()) > 0
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "Join" not in plans[0]
