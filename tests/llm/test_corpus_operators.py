@@ -256,6 +256,22 @@ def test_look_alikes_are_learnt_where_numbers_are_rare(spark):
     assert pii.fit_look_alikes(docs.filter("text = 'no number'"), sample_rows=2) is None
 
 
+def test_look_alikes_are_learnt_from_all_documents(spark, monkeypatch):
+    # Invented addresses, every other one out of range.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('host 10.0.', id div 250, '.', id % 250 + 300 * (id % 2)) AS text")
+    seen = []
+
+    class Counting(pii.GBTClassifier):
+        def fit(self, rows):
+            seen.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(pii, "GBTClassifier", Counting)
+    pii.fit_look_alikes(docs, rounds=1)
+    pii.fit_look_alikes(docs, rounds=1, sample_rows=30_000)
+    assert seen[0] == seen[1] > 15_000
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "ve", "lu", "ka"]) for _ in range(rng.randint(1, 4)))
