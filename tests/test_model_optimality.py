@@ -43,3 +43,10 @@ def test_poisson_gradient(spark, sf_small):
     grad = x.T @ (mu - y) / len(y) + alpha * beta
     assert np.abs(grad).max() < 1e-6
     assert abs((mu - y).mean()) < 1e-6
+
+
+def test_permutation_importance_is_scored_once(spark, sf_small):
+    first, again = [demand.permutation_importance(spark, sf_small, repeats=2) for _ in range(2)]
+    assert first.inputFiles() == again.inputFiles() != []  # later uses read the written table
+    found = [r.importance_mae for r in again.collect()]
+    assert len(found) == len(demand.FULL) and found == sorted(found, reverse=True)
