@@ -63,15 +63,18 @@ def repeat_requests(requests: DataFrame, days: int = REPEAT_DAYS, metres: float
         "service_request_id", "service_name", "requested_date", "closed_date", "longitude", "latitude")
     ended = rows.filter("closed_date IS NOT NULL").withColumn("end", F.greatest("closed_date", "requested_date")).withColumn(
         "_latest", latest).filter(F.col("end") <= F.col("_latest") - span)
-    period = lambda time: F.floor(F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")) / days)
+    # The later requests are the narrower rows, so they are the ones dealt to several cells.  A cell's hash
+    # will do for its number: requests that meet by chance are told apart by time and distance.
+    period = lambda time: F.floor(F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")) / (2 * days))
+    cell = lambda cube, number: F.xxhash64(cube, number).alias("cell")
     side = 4 * metres
-    searching = ended.select(
-        "service_request_id", "service_name", "end", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"),
-        F.explode(_cubes_within(metres, side)).alias("cube"), period(F.col("end")).alias("_first"), period(F.col("end") + span).alias("_last")).select(
-        "*", F.explode(F.sequence("_first", "_last")).alias("period")).alias("a")
-    later = rows.select("service_name", "requested_date", "longitude", "latitude", _cube(side).alias("cube"),
-                        period(F.col("requested_date")).alias("period")).alias("b")
-    follows = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("service_name", "cube", "period")] + [
+    searching = ended.select("service_request_id", "service_name", "end", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"),
+                             cell(_cube(side), period(F.col("end")))).alias("a")
+    requested = F.col("requested_date")
+    cells = F.flatten(F.transform(_cubes_within(metres, side), lambda cube: F.transform(
+        F.sequence(period(requested - span), period(requested)), lambda number: cell(cube, number))))
+    later = rows.select("service_name", "requested_date", "longitude", "latitude", F.explode(cells).alias("cell")).alias("b")
+    follows = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("service_name", "cell")] + [
         F.col("b.requested_date") > F.col("a.end"), F.col("b.requested_date") <= F.col("a.end") + span,
         great_circle(F.col("a.lon"), F.col("a.lat"), F.col("b.longitude"), F.col("b.latitude")) <= metres]
     followed = searching.join(later, reduce(lambda x, y: x & y, follows), "left_semi").select("service_name", "service_request_id").distinct()

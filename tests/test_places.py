@@ -49,3 +49,9 @@ def test_nearest_centre_anywhere_on_the_globe(spark):
                          spark.createDataFrame(centres, "code string, longitude double, latitude double"), "id", "code").collect()
     assert {r.id: r.code for r in got} == {p[0]: min(centres, key=lambda c: (metres(p, c), c[0]))[0] for p in points}
     assert len(got) == len(points)
+
+
+def test_only_later_requests_are_copied_for_the_search(spark, sf_tiny):
+    plan = places.repeat_requests(spark.read.parquet(f"{sf_tiny}/service_requests.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    (copied,) = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert "service_request_id" not in copied and "closed_date" not in copied
