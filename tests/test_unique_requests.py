@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,14 @@ def test_one_scan_and_one_shuffle(spark, sf_tiny):
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange hashpartitioning(service_request_id") == plan.count("Exchange") == 1
     assert "address" not in plan.split("ReadSchema")[1]
+
+
+def test_more_bytes_make_more_tasks(spark, landing, monkeypatch):
+    folder, _ = landing
+    monkeypatch.setattr(ur, "TASK_BYTES", 4096)
+    given, real = [], ur._new_rows
+    monkeypatch.setattr(ur, "_new_rows", lambda landed, earlier, tasks: given.append((tasks, real(landed, earlier, tasks))) or given[-1][1])
+    AnalysisData(spark, folder).unique_requests
+    size = sum(f.stat().st_size for f in Path(folder, "service_requests.parquet").iterdir())
+    (tasks, rows), = given
+    assert tasks == -(-size // 4096) > int(spark.conf.get("spark.sql.shuffle.partitions")) and rows.rdd.getNumPartitions() == tasks
