@@ -87,6 +87,27 @@ def test_kmeans_passes_use_several_tasks(spark):
     assert kmn._dealt(one_file.limit(9), 1).rdd.getNumPartitions() == 1
 
 
+def test_kmeans_of_a_small_table_takes_few_jobs(spark):
+    pts = _points(spark, seed=5, per=40, spread=2.5).select("comm_code", "features")
+    spark.sparkContext.setJobGroup("small k-means", "")
+    try:
+        kmn.fit_runs(pts, [2, 3, 4], 5, 1)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small k-means")) <= 6
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+
+
+def test_kmeans_runs_are_the_same_on_copied_and_spread_points(spark, monkeypatch):
+    pts = _points(spark, seed=5, per=40, spread=2.5).select("comm_code", "features")
+    copied = kmn.fit_runs(pts, [2, 5], 6, 1)
+    monkeypatch.setattr(kmn, "COPIED_POINTS", 10)
+    spread = kmn.fit_runs(pts, [2, 5], 6, 1)
+    assert np.allclose(copied.inertia, spread.inertia)
+    for k, one, other in zip(copied.ks, copied.centers, spread.centers):
+        assert np.allclose(one[:k], other[:k])
+    assert (copied.nonempty == spread.nonempty).all() and copied.iterations == spread.iterations
+
+
 def test_kmeans_with_few_points(spark):
     pts = spark.createDataFrame([("a", [0.0, 1.0]), ("b", [2.0, 1.0]), ("c", [2.0, 1.0])],
                                 "comm_code string, features array<double>")
